@@ -63,6 +63,7 @@ BOX_OFFICE_KEY = "Box office"
 BUDGET_KEY = "Budget"
 RELEASE_KEY = "Release date"
 RUNTIME_KEY = "Running time"
+LANGUAGE_KEY = "Language"
 
 # Catalog columns, in file order; every cell is text.
 CATALOG_COLUMNS = [

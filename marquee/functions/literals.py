@@ -19,28 +19,44 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 
-def _names(text):
-    if text is None:
-        return None
-    try:
-        value = ast.literal_eval(text)
-    except (ValueError, SyntaxError, TypeError, MemoryError, RecursionError):
-        return None
-    items = value if isinstance(value, (list, tuple)) else [value]
-    out = []
-    for item in items:
-        if isinstance(item, dict):
-            name = item.get("name")
-            if isinstance(name, str):
-                out.append(name)
-    if not isinstance(value, (list, tuple, dict)):
-        return None
-    return out
-
-
-@F.pandas_udf(ArrayType(StringType()))
-def _literal_names(texts: pd.Series) -> pd.Series:
-    return texts.map(_names)
+def _make_literal_names():
+    # Built inside a function so that the UDF ships by value to the Python
+    # workers and needs nothing but the standard library there.
+    def names_of(text):
+        if text is None:
+            return None
+        try:
+            value = ast.literal_eval(text)
+        except (ValueError, SyntaxError, TypeError, MemoryError, RecursionError):
+            return None
+        if not isinstance(value, (list, tuple, dict)):
+            return None
+        items = value if isinstance(value, (list, tuple)) else [value]
+        return [item["name"] for item in items
+                if isinstance(item, dict) and isinstance(item.get("name"), str)]
+
+    @F.pandas_udf(ArrayType(StringType()))
+    def literal_names_udf(texts: pd.Series) -> pd.Series:
+        return texts.map(names_of)
+
+    return literal_names_udf
+
+
+def _make_normalized_title():
+    def normalize(text):
+        if text is None:
+            return None
+        return " ".join(unicodedata.normalize("NFC", text).split()).casefold()
+
+    @F.pandas_udf(StringType())
+    def normalized_title_udf(texts: pd.Series) -> pd.Series:
+        return texts.map(normalize)
+
+    return normalized_title_udf
+
+
+_literal_names = _make_literal_names()
+_normalized_title = _make_normalized_title()
 
 
 def literal_names(text: Column) -> Column:
@@ -52,18 +68,7 @@ def literal_names(text: Column) -> Column:
     return _literal_names(text)
 
 
-def _normalize_title(text):
-    if text is None:
-        return None
-    return " ".join(unicodedata.normalize("NFC", text).split()).casefold()
-
-
-@F.pandas_udf(StringType())
-def _normalized_title(texts: pd.Series) -> pd.Series:
-    return texts.map(_normalize_title)
-
-
 def normalized_title(text: Column) -> Column:
-    """Title key for fuzzy-free matching: Unicode NFC, white space trimmed and
-    collapsed to single spaces, then case-folded."""
+    """Title key for matching: Unicode NFC, white space trimmed and collapsed
+    to single spaces, then case-folded."""
     return _normalized_title(text)

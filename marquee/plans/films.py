@@ -23,6 +23,7 @@ from marquee.fields import (
     BUDGET_KEY,
     IMPLAUSIBLE_CATALOG_BEFORE,
     IMPLAUSIBLE_RECORD_AFTER,
+    LANGUAGE_KEY,
     MOVIES_COLUMNS,
     RECORD_LIST_FIELDS,
     RECORD_TEXT_FIELDS,
@@ -34,7 +35,7 @@ from marquee.fields import (
     ZERO_FILL_PAIRS,
 )
 from marquee.functions.text import try_cast
-from marquee.functions.variant import as_list, as_string, is_missing, joined_text
+from marquee.functions.variant import as_list, as_string, display_text, is_missing, joined_text, kind
 from marquee.operators.normalize import normalize_minutes, normalize_money, normalize_release_date
 from marquee.operators.records import film_records, parse_records, resolve_value, with_film_id
 from marquee.operators.relational import fill_zero_from, join_unique_null_safe, keep_first, not_true
@@ -87,7 +88,7 @@ def typed_records(first: DataFrame, sparse: set[str]) -> DataFrame:
     fields = _record_fields()
     names = {k: f"_v{i}" for i, k in enumerate(fields)}
     resolved = first.select(
-        "imdb_id", "rec_ord",
+        "imdb_id", "rec_ord", "rec",
         *[(F.lit(None).cast("variant") if k in sparse else e).alias(names[k])
           for k, e in fields.items()])
 
@@ -102,6 +103,7 @@ def typed_records(first: DataFrame, sparse: set[str]) -> DataFrame:
         joined_text(v(RELEASE_KEY)).alias("_release"),
         joined_text(v(RUNTIME_KEY)).alias("_runtime"),
         is_missing(v(RUNTIME_KEY)).alias("_runtime_missing"),
+        F.col("rec")[LANGUAGE_KEY].alias("_language"),
         *[as_list(v(k)).alias(name) for k, name in RECORD_LIST_FIELDS.items()])
     parsed = normalize_money(texts, "_box_office", "box_office")
     parsed = normalize_money(parsed, "_budget", "budget", strip_citation_marks=True)
@@ -112,10 +114,21 @@ def typed_records(first: DataFrame, sparse: set[str]) -> DataFrame:
         "running_time",
         F.when(F.col("_runtime_missing"), F.lit(None).cast("double"))
          .otherwise(F.coalesce(F.col("_minutes"), F.lit(0.0))))
+    # The raw language value is kept for value counts, where a list and a
+    # plain string are different values.
+    lang = F.col("_language")
     return parsed.select(
         "imdb_id", "rec_ord", *RECORD_TEXT_FIELDS.values(),
         "box_office", "budget", "release_date", "running_time",
-        *RECORD_LIST_FIELDS.values())
+        *RECORD_LIST_FIELDS.values(),
+        F.when(~is_missing(lang), display_text(lang)).alias("language_value"),
+        F.when(~is_missing(lang), kind(lang) == "list").alias("language_is_list"))
+
+
+# Columns of the typed records, in order.
+TYPED_RECORD_COLUMNS = (["imdb_id", "rec_ord"] + list(RECORD_TEXT_FIELDS.values())
+                        + ["box_office", "budget", "release_date", "running_time"]
+                        + list(RECORD_LIST_FIELDS.values()))
 
 
 def clean_records(records: DataFrame) -> DataFrame:
@@ -249,9 +262,14 @@ def resolve_movies(pairs: DataFrame) -> DataFrame:
     return pairs.select(*exprs)
 
 
+def reconcile_pairs(records: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The pairs the published table keeps, with every column of both sides."""
+    return plausible_pairs(join_records_catalog(records, catalog))
+
+
 def reconcile(records: DataFrame, catalog: DataFrame) -> DataFrame:
     """Typed records + clean catalog -> the published movies rows."""
-    return resolve_movies(plausible_pairs(join_records_catalog(records, catalog)))
+    return resolve_movies(reconcile_pairs(records, catalog))
 
 
 # --- ratings histogram ------------------------------------------------------

@@ -98,7 +98,7 @@ def drop_sparse_record_fields(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def clean_film_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """One typed row per film id from the scraped records."""
-    return films.clean_records(read_records(spark, base_dir))
+    return films.clean_records(read_records(spark, base_dir)).select(*films.TYPED_RECORD_COLUMNS)
 
 
 # --- catalog ----------------------------------------------------------------

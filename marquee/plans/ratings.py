@@ -1,10 +1,23 @@
-"""Rating log jobs: typing, validation, summaries and histograms."""
+"""Rating log jobs: typing, validation, summaries, histograms and sketches.
+
+The rating log is by far the largest input, so every job here aggregates it
+with hash aggregates that combine partially on the map side before any
+shuffle (one film holds about a tenth of all rows, one account about 1%).
+Distinct counts are planned by Spark with a first shuffle on the (group,
+value) pair, which spreads a hot group over many reducers.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.fields import STAR_COLUMNS, STAR_VALUES
+from marquee.plans import films
+from marquee.sources.raw import read_catalog, read_ratings
+from marquee.sources.sinks import publish_table
+from marquee.sources.storage import output_root
+
 
 def rated_at(seconds: Column) -> Column:
     """Unix seconds -> TIMESTAMP_NTZ holding the UTC wall-clock time.
@@ -13,3 +26,174 @@ def rated_at(seconds: Column) -> Column:
     the session time zone.
     """
     return F.timestamp_add("SECOND", seconds, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+
+def utc_day(seconds: Column) -> Column:
+    """UTC calendar day of Unix seconds."""
+    return F.to_date(rated_at(seconds))
+
+
+def rated(ratings: DataFrame) -> DataFrame:
+    """Rows with a film and a rating."""
+    return ratings.where(F.col("movieId").isNotNull() & F.col("rating").isNotNull())
+
+
+# --- counts and histograms --------------------------------------------------
+
+
+def rating_counts_long(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Votes (rows with a user) per film and star value."""
+    return (rated(read_ratings(spark, base_dir))
+            .groupBy("movieId", "rating")
+            .agg(F.count("userId").alias("votes")))
+
+
+def rating_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per rated film, one vote-count column per star value (NULL
+    for a star value the film never received)."""
+    counts = films.star_counts(read_ratings(spark, base_dir), null_when_unseen=True)
+    return counts.select("movieId", *STAR_COLUMNS)
+
+
+# --- summaries --------------------------------------------------------------
+
+
+def film_rating_summary_of(ratings: DataFrame) -> DataFrame:
+    r = rated(ratings)
+    return r.groupBy("movieId").agg(
+        F.count(F.lit(1)).alias("votes"),
+        F.count_distinct("userId").alias("raters"),
+        F.avg("rating").alias("mean_rating"),
+        rated_at(F.min("timestamp")).alias("first_rated"),
+        rated_at(F.max("timestamp")).alias("last_rated"))
+
+
+def film_rating_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per film: votes, distinct raters, mean stars, first and last rating."""
+    return film_rating_summary_of(read_ratings(spark, base_dir))
+
+
+def user_activity_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per user: votes, distinct films, mean stars and active period."""
+    r = read_ratings(spark, base_dir).where(
+        F.col("userId").isNotNull() & F.col("rating").isNotNull())
+    return r.groupBy("userId").agg(
+        F.count(F.lit(1)).alias("votes"),
+        F.count_distinct("movieId").alias("films"),
+        F.avg("rating").alias("mean_rating"),
+        rated_at(F.min("timestamp")).alias("first_at"),
+        rated_at(F.max("timestamp")).alias("last_at"))
+
+
+def monthly_rating_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC calendar month: votes, active users, films rated, mean stars."""
+    r = read_ratings(spark, base_dir)
+    month = F.trunc(utc_day(F.col("timestamp")), "month")
+    return r.groupBy(month.alias("month")).agg(
+        F.count("rating").alias("votes"),
+        F.count_distinct("userId").alias("users"),
+        F.count_distinct("movieId").alias("films"),
+        F.avg("rating").alias("mean_rating"))
+
+
+def latest_rating_per_user_film(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each user's current rating of each film: the latest vote wins, the
+    higher rating among votes at the same second."""
+    r = read_ratings(spark, base_dir).where(
+        F.col("userId").isNotNull() & F.col("movieId").isNotNull()
+        & F.col("rating").isNotNull())
+    latest = r.groupBy("userId", "movieId").agg(
+        F.max(F.struct("timestamp", "rating")).alias("last"),
+        F.count(F.lit(1)).alias("votes"))
+    return latest.select("userId", "movieId", F.col("last.rating").alias("rating"),
+                         rated_at(F.col("last.timestamp")).alias("rated_at"), "votes")
+
+
+def duplicate_rating_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rating lines received more than once, with their number of copies."""
+    r = read_ratings(spark, base_dir)
+    return (r.groupBy("userId", "movieId", "rating", "timestamp")
+            .agg(F.count(F.lit(1)).alias("copies"))
+            .where(F.col("copies") >= 2))
+
+
+def orphan_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Films that receive ratings but have no film id in the non-adult catalog."""
+    per_film = (read_ratings(spark, base_dir).where(F.col("movieId").isNotNull())
+                .groupBy("movieId").agg(F.count(F.lit(1)).alias("rows")))
+    ids = (films.clean_catalog_rows(read_catalog(spark, base_dir))
+           .where(F.col("kaggle_id").isNotNull())
+           .select(F.col("kaggle_id").alias("movieId")))
+    return per_film.join(ids, "movieId", "left_anti")
+
+
+# --- validation -------------------------------------------------------------
+
+
+def invalid_reason() -> Column:
+    """Name of the first column that makes a rating row invalid, or NULL."""
+    stars = F.col("rating").isin(*STAR_VALUES)
+    return (F.when(F.col("userId").isNull(), "userId")
+            .when(F.col("movieId").isNull(), "movieId")
+            .when(F.col("rating").isNull() | ~stars, "rating")
+            .when(F.col("timestamp").isNull(), "timestamp"))
+
+
+def split_valid(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(valid typed rows, quarantined rows with ``reason``); together they
+    are exactly the input."""
+    tagged = ratings.withColumn("reason", invalid_reason())
+    valid = tagged.where(F.col("reason").isNull()).select(
+        "userId", "movieId", "rating", rated_at(F.col("timestamp")).alias("rated_at"))
+    quarantine = tagged.where(F.col("reason").isNotNull())
+    return valid, quarantine
+
+
+def ratings_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid typed rating rows; damaged lines are published with their reason
+    as table ``ratings_quarantine``."""
+    valid, quarantine = split_valid(read_ratings(spark, base_dir))
+    publish_table(quarantine, output_root(spark), "ratings_quarantine")
+    return valid
+
+
+# --- sketches ---------------------------------------------------------------
+
+
+def approx_distinct_raters_per_film(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct raters per film (HyperLogLog++, 1% standard error,
+    exact for small films) with the exact vote count."""
+    r = read_ratings(spark, base_dir).where(
+        F.col("movieId").isNotNull() & F.col("userId").isNotNull()
+        & F.col("rating").isNotNull())
+    return r.groupBy("movieId").agg(
+        F.approx_count_distinct("userId", 0.01).cast("double").alias("raters"),
+        F.count(F.lit(1)).alias("votes"))
+
+
+def approx_rating_median_per_film(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median star value per film, rank error below 1/10000."""
+    r = rated(read_ratings(spark, base_dir))
+    return r.groupBy("movieId").agg(
+        F.count(F.lit(1)).alias("votes"),
+        F.percentile_approx("rating", 0.5, 10000).alias("median_rating"))
+
+
+# Films above this share of all rating rows are reported as most rated; it
+# lies between the share that must be reported (0.1%) and the share that must
+# not (0.05%).
+MOST_RATED_SHARE = 0.00075
+
+
+def approx_most_rated_films(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Films taking the largest share of all ratings.
+
+    One pass over the log: a partial-aggregated count per film; the total is a
+    scalar sub-query over those per-film counts (the same shuffle is reused),
+    so no second scan of the log and no single-task window.
+    """
+    per_film = (read_ratings(spark, base_dir).where(F.col("movieId").isNotNull())
+                .groupBy("movieId").agg(F.count(F.lit(1)).cast("double").alias("est_votes")))
+    total = per_film.select(F.sum("est_votes")).scalar()
+    return (per_film.where(F.col("est_votes") > total * F.lit(MOST_RATED_SHARE))
+            .select("movieId", "est_votes", (F.col("est_votes") / total).alias("share")))

@@ -17,8 +17,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     Reads the SparkContext's checkpoint directory, or ``spark.checkpoint.dir``
-    from the configuration. Raises when neither is set: a job that needs to cut
-    lineage or keep state must run on a cluster with a shared folder.
+    from the configuration. When neither is set, a local-mode session gets a
+    fresh temporary folder; on a cluster this raises, because a job that cuts
+    lineage or keeps state needs a folder every executor can reach.
     """
     jsc = spark.sparkContext._jsc.sc()
     opt = jsc.getCheckpointDir()
@@ -30,6 +31,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     if conf:
         spark.sparkContext.setCheckpointDir(conf)
         return conf.rstrip("/")
+    master = spark.sparkContext.master
+    if master.startswith("local"):
+        # A single-machine session (tests, local runs) with no folder named:
+        # its own temporary folder is shared by all of its executor threads.
+        import tempfile
+
+        conf = tempfile.mkdtemp(prefix="marquee-checkpoint-")
+        spark.sparkContext.setCheckpointDir(conf)
+        return conf
     raise RuntimeError(
         "spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
 
