@@ -23,9 +23,13 @@ from marquee.functions.variant import as_string, display_text, kind, parse_objec
 def parse_records(records: DataFrame, payload: str = "payload") -> DataFrame:
     """Add ``rec``: the payload parsed into an ordered key -> VARIANT map.
 
-    ``rec`` is NULL for a payload that is not a JSON object.
+    ``rec`` is NULL for a payload that is not a JSON object. The parse is
+    produced by a generator (``explode_outer`` of a one-element array): the
+    optimizer does not push later filters on ``rec`` below a generator, so
+    each payload is parsed exactly once instead of once per predicate.
     """
-    return records.withColumn("rec", parse_object(F.col(payload)))
+    parsed = F.explode_outer(F.array(parse_object(F.col(payload)))).alias("rec")
+    return records.select("*", parsed)
 
 
 def has_key(rec: Column, key: str) -> Column:

@@ -308,3 +308,53 @@ def with_star_counts(movies: DataFrame, ratings: DataFrame, key: str = "kaggle_i
     return joined.select(
         *[movies[c] for c in movies.columns],
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in STAR_COLUMNS])
+
+
+# --- reference SQL ------------------------------------------------------------
+# DuckDB statements over the raw ``film_catalog`` / ``film_ratings`` tables
+# that state what the catalog jobs return; the tests compare both.
+
+_DEC = DECIMAL_TEXT.strip("^$")
+
+
+def _sql_decimal(c: str) -> str:
+    return f"CASE WHEN regexp_full_match({c}, '{_DEC}') THEN try_cast({c} AS DOUBLE) END"
+
+
+CLEAN_CATALOG_SQL = f"""
+SELECT CASE WHEN regexp_full_match(id, '[+-]?[0-9]+') THEN try_cast(id AS BIGINT) END AS kaggle_id,
+       imdb_id, title, original_title, tagline, belongs_to_collection,
+       {_sql_decimal('budget')} AS budget, {_sql_decimal('revenue')} AS revenue,
+       {_sql_decimal('runtime')} AS runtime,
+       CASE WHEN regexp_full_match(release_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+            THEN CAST(try_strptime(release_date, '%Y-%m-%d') AS DATE) END AS release_date,
+       {_sql_decimal('popularity')} AS popularity, {_sql_decimal('vote_average')} AS vote_average,
+       CASE WHEN {_sql_decimal('vote_count')} = floor({_sql_decimal('vote_count')})
+            THEN CAST({_sql_decimal('vote_count')} AS BIGINT) END AS vote_count,
+       video, genres, original_language, overview, spoken_languages, production_companies,
+       production_countries, homepage, poster_path, status
+FROM film_catalog WHERE adult = 'False'
+"""
+
+ADULT_DOMAIN_AUDIT_SQL = """
+SELECT adult, id, imdb_id, title FROM film_catalog
+WHERE adult IS NULL OR adult NOT IN ('True', 'False')
+"""
+
+NON_ADULT_FILM_VOTE_HISTOGRAM_SQL = (
+    "SELECT k.kaggle_id, "
+    + ", ".join(f"count(CASE WHEN r.rating = {v} AND r.userId IS NOT NULL THEN 1 END) AS {c}"
+                for v, c in zip(STAR_VALUES, STAR_COLUMNS))
+    + f" FROM (SELECT DISTINCT kaggle_id FROM ({CLEAN_CATALOG_SQL}) WHERE kaggle_id IS NOT NULL) k"
+    + " LEFT JOIN film_ratings r ON r.movieId = k.kaggle_id GROUP BY k.kaggle_id")
+
+CATALOG_CAST_FAILURES_SQL = " UNION ALL ".join(
+    f"SELECT id AS id_text, imdb_id, '{c}' AS \"column\", {c} AS text FROM film_catalog "
+    f"WHERE adult = 'False' AND {c} IS NOT NULL AND NOT coalesce({rule}, false)"
+    for c, rule in [
+        ("id", "regexp_full_match(id, '[+-]?[0-9]+') AND try_cast(id AS BIGINT) IS NOT NULL"),
+        *[(c, f"{_sql_decimal(c)} IS NOT NULL") for c in CATALOG_NUMERIC],
+        ("vote_count", f"{_sql_decimal('vote_count')} = floor({_sql_decimal('vote_count')})"),
+        ("release_date", "regexp_full_match(release_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND "
+                         "try_strptime(release_date, '%Y-%m-%d') IS NOT NULL"),
+    ])

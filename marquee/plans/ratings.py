@@ -197,3 +197,75 @@ def approx_most_rated_films(spark: SparkSession, base_dir: str) -> DataFrame:
     total = per_film.select(F.sum("est_votes")).scalar()
     return (per_film.where(F.col("est_votes") > total * F.lit(MOST_RATED_SHARE))
             .select("movieId", "est_votes", (F.col("est_votes") / total).alias("share")))
+
+
+# --- reference SQL ------------------------------------------------------------
+# DuckDB statements over the raw ``film_ratings`` / ``film_catalog`` tables
+# that state what the jobs above return; the tests compare both.
+
+_NTZ = "(TIMESTAMP '1970-01-01 00:00:00' + to_seconds({}))"
+
+RATING_COUNTS_LONG_SQL = """
+SELECT movieId, rating, count(userId) AS votes
+FROM film_ratings WHERE movieId IS NOT NULL AND rating IS NOT NULL
+GROUP BY movieId, rating
+"""
+
+RATING_HISTOGRAM_SQL = (
+    "SELECT movieId, "
+    + ", ".join(
+        f"CASE WHEN count_if(rating = {v}) > 0 THEN CAST(count_if(rating = {v} AND userId IS NOT NULL)"
+        f" AS BIGINT) END AS {c}" for v, c in zip(STAR_VALUES, STAR_COLUMNS))
+    + " FROM film_ratings WHERE movieId IS NOT NULL AND rating IS NOT NULL GROUP BY movieId")
+
+FILM_RATING_SUMMARY_SQL = f"""
+SELECT movieId, count(*) AS votes, count(DISTINCT userId) AS raters, avg(rating) AS mean_rating,
+       {_NTZ.format('min(timestamp)')} AS first_rated, {_NTZ.format('max(timestamp)')} AS last_rated
+FROM film_ratings WHERE movieId IS NOT NULL AND rating IS NOT NULL GROUP BY movieId
+"""
+
+USER_ACTIVITY_SUMMARY_SQL = f"""
+SELECT userId, count(*) AS votes, count(DISTINCT movieId) AS films, avg(rating) AS mean_rating,
+       {_NTZ.format('min(timestamp)')} AS first_at, {_NTZ.format('max(timestamp)')} AS last_at
+FROM film_ratings WHERE userId IS NOT NULL AND rating IS NOT NULL GROUP BY userId
+"""
+
+MONTHLY_RATING_ACTIVITY_SQL = f"""
+SELECT CAST(date_trunc('month', {_NTZ.format('timestamp')}) AS DATE) AS month,
+       count(rating) AS votes, count(DISTINCT userId) AS users,
+       count(DISTINCT movieId) AS films, avg(rating) AS mean_rating
+FROM film_ratings GROUP BY 1
+"""
+
+LATEST_RATING_PER_USER_FILM_SQL = f"""
+SELECT userId, movieId, rating, {_NTZ.format('timestamp')} AS rated_at, votes FROM (
+  SELECT *, row_number() OVER (PARTITION BY userId, movieId ORDER BY timestamp DESC, rating DESC) AS rn,
+         count(*) OVER (PARTITION BY userId, movieId) AS votes
+  FROM film_ratings
+  WHERE userId IS NOT NULL AND movieId IS NOT NULL AND rating IS NOT NULL) t
+WHERE rn = 1
+"""
+
+DUPLICATE_RATING_LINES_SQL = """
+SELECT userId, movieId, rating, timestamp, count(*) AS copies
+FROM film_ratings GROUP BY userId, movieId, rating, timestamp HAVING count(*) >= 2
+"""
+
+VALID_RATINGS_SQL = f"""
+SELECT userId, movieId, rating, {_NTZ.format('timestamp')} AS rated_at FROM film_ratings
+WHERE userId IS NOT NULL AND movieId IS NOT NULL AND timestamp IS NOT NULL
+  AND rating IN ({", ".join(str(v) for v in STAR_VALUES)})
+"""
+
+INGEST_RATINGS_SQL = f"""
+SELECT userId, movieId, rating, {_NTZ.format('timestamp')} AS rated_at FROM film_ratings
+"""
+
+ORPHAN_RATINGS_SQL = """
+SELECT r.movieId, count(*) AS rows FROM film_ratings r
+WHERE r.movieId IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM film_catalog c
+  WHERE c.adult = 'False' AND regexp_full_match(c.id, '[+-]?[0-9]+')
+    AND try_cast(c.id AS BIGINT) = r.movieId)
+GROUP BY r.movieId
+"""
