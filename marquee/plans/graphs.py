@@ -42,9 +42,11 @@ def credit_network_components(spark: SparkSession, base_dir: str) -> DataFrame:
     movies = films.reconcile(records, catalog)
     names = F.flatten(F.array(*[F.coalesce(F.col(r), F.array().cast("array<string>"))
                                 for r in CREDIT_ROLES]))
-    # Row ids are fixed by the checkpoint inside connected_components.
-    rows = movies.select(F.monotonically_increasing_id().alias("group"),
-                         F.explode(F.array_distinct(names)).alias("node"))
+    # Each published row gets an id before its names are exploded; the
+    # checkpoint fixes the ids, so a recomputed task cannot renumber rows.
+    numbered = movies.select(F.monotonically_increasing_id().alias("group"),
+                             F.array_distinct(names).alias("names"))
+    rows = numbered.select("group", F.explode("names").alias("node"))
     incidence = rows.where(F.col("node").isNotNull()).checkpoint()
     labels = connected_components(incidence, incidence.select("node"))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))

@@ -264,3 +264,41 @@ def reconcile(records, catalog_rows):
             "writers": r["writers"], "composers": r["composers"], "based_on": r["based_on"],
         })
     return out
+
+
+def literal_names(text):
+    import ast
+
+    if text is None:
+        return None
+    try:
+        v = ast.literal_eval(text)
+    except (ValueError, SyntaxError, TypeError, MemoryError, RecursionError):
+        return None
+    if not isinstance(v, (list, tuple, dict)):
+        return None
+    items = v if isinstance(v, (list, tuple)) else [v]
+    return [i["name"] for i in items if isinstance(i, dict) and isinstance(i.get("name"), str)]
+
+
+def components(edges, nodes):
+    """Union-find: node -> smallest node of its component; edges are
+    (node, group) incidences."""
+    parent = {n: n for n in nodes}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    first_in_group = {}
+    for n, g in edges:
+        if g in first_in_group:
+            a, b = find(n), find(first_in_group[g])
+            if a != b:
+                lo, hi = (a, b) if a < b else (b, a)
+                parent[hi] = lo
+        else:
+            first_in_group[g] = n
+    return {n: find(n) for n in nodes}
