@@ -26,39 +26,20 @@ def keep_first(df: DataFrame, key: str, order: str, size_col: str | None = None)
     return out.select(*select)
 
 
-def join_unique_null_safe(unique: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """Inner join where NULL keys match each other, for a ``unique`` side that
-    holds at most one row per key (the NULL key included).
+def join_null_safe(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Equi-join on ``key`` where NULL matches NULL; the key appears once.
 
-    Non-NULL keys use a plain shuffled equi-join. The NULL-key rows of
-    ``other`` (possibly a very large group) are paired with the single NULL-key
-    row of ``unique`` through a broadcast of that one row, so they are never
-    shuffled into one reducer. Output columns: ``unique``'s, then ``other``'s
-    without the key.
+    ``<=>`` plans as an ordinary equi-join (the key and its NULL flag), so
+    Spark picks a hash or sort-merge join, and AQE splits a hot key -- such as
+    a large NULL group -- into several tasks at run time.
     """
-    u_cols = unique.columns
-    o_cols = [c for c in other.columns if c != key]
-    matched = (unique.where(F.col(key).isNotNull())
-               .join(other.where(F.col(key).isNotNull()), key, "inner")
-               .select(*[F.col(f"`{c}`") for c in u_cols + o_cols]))
-    one = F.lit(0).alias("_nullkey")
-    u_null = unique.where(F.col(key).isNull()).select(one, *[F.col(f"`{c}`") for c in u_cols])
-    o_null = other.where(F.col(key).isNull()).select(one, *[F.col(f"`{c}`") for c in o_cols])
-    null_pairs = (o_null.join(F.broadcast(u_null), "_nullkey", "inner")
-                  .select(*[F.col(f"`{c}`") for c in u_cols + o_cols]))
-    return matched.unionByName(null_pairs)
-
-
-def anti_join_unique_null_safe(unique: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """Rows of ``unique`` with no row of ``other`` on an equal key, NULL
-    matching NULL (see ``join_unique_null_safe``)."""
-    non_null = unique.where(F.col(key).isNotNull()).join(
-        other.where(F.col(key).isNotNull()).select(key), key, "left_anti")
-    other_has_null = other.where(F.col(key).isNull()).select(F.lit(0).alias("_nullkey")).limit(1)
-    null_rows = (unique.where(F.col(key).isNull()).withColumn("_nullkey", F.lit(0))
-                 .join(F.broadcast(other_has_null), "_nullkey", "left_anti")
-                 .drop("_nullkey"))
-    return non_null.unionByName(null_rows)
+    cond = left[key].eqNullSafe(right[key])
+    joined = left.join(right, cond, how)
+    if how in ("left_anti", "left_semi", "anti", "semi"):
+        return joined
+    others = [c for c in right.columns if c != key]
+    return joined.select(*[left[f"`{c}`"] for c in left.columns],
+                         *[right[f"`{c}`"] for c in others])
 
 
 def not_true(cond: Column) -> Column:

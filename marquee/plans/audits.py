@@ -19,7 +19,7 @@ from marquee.functions.literals import normalized_title
 from marquee.functions.variant import as_string, is_missing, joined_text, json_text, kind
 from marquee.operators.normalize import normalize_minutes, normalize_money, normalize_release_date
 from marquee.operators.records import filter_by_keys, parse_records, resolve_value, with_film_id
-from marquee.operators.relational import anti_join_unique_null_safe
+from marquee.operators.relational import join_null_safe
 from marquee.plans import films
 from marquee.sources.raw import read_catalog, read_records
 
@@ -130,7 +130,7 @@ def unmatched_film_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed records with no catalog row of equal film id (NULL pairs NULL)."""
     records = films.clean_records(read_records(spark, base_dir))
     catalog = films.clean_catalog_rows(read_catalog(spark, base_dir))
-    return anti_join_unique_null_safe(records, catalog, "imdb_id").select(
+    return join_null_safe(records, catalog, "imdb_id", "left_anti").select(
         "imdb_id", "rec_ord", "url", "imdb_link", "title", "release_date")
 
 
@@ -162,16 +162,8 @@ def match_coverage_report(spark: SparkSession, base_dir: str) -> DataFrame:
     catalog = films.clean_catalog_rows(raw_catalog)
     pairs = films.join_records_catalog(records, catalog)
     kept = films.plausible_pairs(pairs)
-    films_unmatched = anti_join_unique_null_safe(records, catalog, "imdb_id")
-    # Catalog rows with no partner: the records side holds one row per id.
-    rec_ids = records.select("imdb_id")
-    cat_unmatched = catalog.where(F.col("imdb_id").isNotNull()).join(
-        rec_ids.where(F.col("imdb_id").isNotNull()), "imdb_id", "left_anti")
-    has_null_record = rec_ids.where(F.col("imdb_id").isNull()).count() > 0
-    cat_null = catalog.where(F.col("imdb_id").isNull())
-    cat_unmatched_n = cat_unmatched.select(F.count(F.lit(1))).scalar()
-    if not has_null_record:
-        cat_unmatched_n = cat_unmatched_n + cat_null.select(F.count(F.lit(1))).scalar()
+    films_unmatched = join_null_safe(records, catalog, "imdb_id", "left_anti")
+    cat_unmatched = join_null_safe(catalog, records.select("imdb_id"), "imdb_id", "left_anti")
 
     def n(df: DataFrame):
         return df.select(F.count(F.lit(1))).scalar()
@@ -184,4 +176,4 @@ def match_coverage_report(spark: SparkSession, base_dir: str) -> DataFrame:
         n(pairs.where(films.implausible(pairs))).alias("implausible"),
         n(kept).alias("movies"),
         n(films_unmatched).alias("films_unmatched"),
-        cat_unmatched_n.alias("catalog_unmatched"))
+        n(cat_unmatched).alias("catalog_unmatched"))

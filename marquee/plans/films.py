@@ -38,7 +38,7 @@ from marquee.functions.text import try_cast
 from marquee.functions.variant import as_list, as_string, display_text, is_missing, joined_text, kind
 from marquee.operators.normalize import normalize_minutes, normalize_money, normalize_release_date
 from marquee.operators.records import film_records, parse_records, resolve_value, with_film_id
-from marquee.operators.relational import fill_zero_from, join_unique_null_safe, keep_first, not_true
+from marquee.operators.relational import fill_zero_from, join_null_safe, keep_first, not_true
 
 # --- scraped records --------------------------------------------------------
 
@@ -228,9 +228,7 @@ def join_records_catalog(records: DataFrame, catalog: DataFrame) -> DataFrame:
     c = (catalog.withColumnRenamed("title", "title_kaggle")
          .withColumnRenamed("release_date", "release_date_kaggle")
          .withColumnRenamed("budget", "budget_kaggle"))
-    # Records hold one row per film id (NULL included), so the NULL-id group
-    # of the catalog meets a single broadcast row instead of one reducer.
-    return join_unique_null_safe(r, c, "imdb_id")
+    return join_null_safe(r, c, "imdb_id")
 
 
 def implausible(pairs: DataFrame) -> Column:
