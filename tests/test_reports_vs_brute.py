@@ -346,3 +346,59 @@ def test_record_audits(spark, base_dir):
             nontext[(o, field)] = (kind, brute.compact(v))
     got = {(r[0], r[1]): (r[2], r[3]) for r in audits.non_text_audit(spark, base_dir).collect()}
     assert got == nontext
+
+
+def test_drop_sparse_record_fields(spark, base_dir):
+    recs, _, _ = _load(base_dir)
+    firsts = brute.first_per_film(recs)
+    rows = len(firsts)
+    fold = set(brute.ALT)
+    sources = {k for srcs in brute.RULES.values() for k in srcs}
+    present, nulls = Counter(), Counter()
+    for key, (_, d, _) in firsts.items():
+        fields = {}
+        for k, v in d.items():
+            if k in fold or k in sources or k in brute.RULES:
+                continue
+            fields[k] = v
+        for field in brute.RULES:
+            v = brute.resolve(d, field)
+            if v is not brute.MISSING:
+                fields[field] = v
+        if any(k in fold for k in d):
+            fields["alt_titles"] = {}
+        for k, v in fields.items():
+            present[k] += 1
+            nulls[k] += v is None
+    want = {k: (rows - present[k] + nulls[k], rows) for k in present}
+    want["imdb_id"] = (1 if None in firsts else 0, rows)
+    want = {k: (n, r, n < r * 0.9) for k, (n, r) in want.items()}
+    got = {r[0]: (r[1], r[2], r[3]) for r in jobs.drop_sparse_record_fields(spark, base_dir).collect()}
+    assert got == want
+
+
+def test_match_unlinked_by_title_year(spark, base_dir):
+    import unicodedata
+
+    recs, cat, _ = _load(base_dir)
+
+    def norm(t):
+        return " ".join(unicodedata.normalize("NFC", t).split()).casefold()
+
+    clean = brute.clean_catalog(cat)
+    want = Counter()
+    for o, p in recs:
+        d = brute.parse(p)
+        if d is None or not ("Director" in d or "Directed by" in d) or "No. of episodes" in d:
+            continue
+        if brute.film_id(d) is not None:
+            continue
+        title, year = d.get("title"), d.get("year")
+        if not isinstance(title, str) or isinstance(year, bool) or not isinstance(year, (int, float)):
+            continue
+        for c in clean:
+            if (c["title"] is not None and c["release_date"] is not None
+                    and norm(c["title"]) == norm(title) and c["release_date"].year == year):
+                want[(o, c["kaggle_id"], c["imdb_id"], c["title"])] += 1
+    got = Counter(tuple(r) for r in audits.match_unlinked_by_title_year(spark, base_dir).collect())
+    assert got == want
