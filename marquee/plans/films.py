@@ -15,6 +15,8 @@ jobs in ``marquee.plans.jobs`` wire them to the raw tables.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,9 +36,9 @@ from marquee.fields import (
     STAR_VALUES,
     ZERO_FILL_PAIRS,
 )
+from marquee.functions import text as T
 from marquee.functions.text import try_cast
 from marquee.functions.variant import as_list, as_string, display_text, is_missing, joined_text, kind
-from marquee.operators.normalize import normalize_minutes, normalize_money, normalize_release_date
 from marquee.operators.records import film_records, parse_records, resolve_value, with_film_id
 from marquee.operators.relational import fill_zero_from, join_null_safe, keep_first, not_true
 
@@ -56,8 +58,22 @@ def first_per_film(eligible: DataFrame) -> DataFrame:
                       "imdb_id", "rec_ord", "group_size")
 
 
+def _gateway_key() -> int:
+    """Identity of the running JVM gateway; cached column expressions are
+    only reused while it lives."""
+    from pyspark import SparkContext
+
+    sc = SparkContext._active_spark_context
+    return id(sc._gateway) if sc is not None else 0
+
+
 def _record_fields() -> dict[str, Column]:
     """Resolved raw value (VARIANT) of every field the cleaned records use."""
+    return _record_fields_for(_gateway_key())
+
+
+@functools.lru_cache(maxsize=4)
+def _record_fields_for(gateway: int) -> dict[str, Column]:
     rec = F.col("rec")
     keys = list(RECORD_TEXT_FIELDS) + [BOX_OFFICE_KEY, BUDGET_KEY, RELEASE_KEY, RUNTIME_KEY]
     keys += list(RECORD_LIST_FIELDS)
@@ -79,50 +95,63 @@ def sparse_fields(first: DataFrame, share: float = SPARSE_NULL_SHARE) -> set[str
     return {k for i, k in enumerate(fields) if not row[f"n{i}"] < rows * share}
 
 
-def typed_records(first: DataFrame, sparse: set[str]) -> DataFrame:
-    """One typed row per film id from the first-per-film records.
+@functools.lru_cache(maxsize=16)
+def _typed_stages(sparse: frozenset, gateway: int) -> tuple[list, list, list]:
+    """Column lists of the three projections of ``typed_records``.
 
-    Built in stages (resolved values, then their text, then parsed values) so
-    that each projection stays small enough for code generation.
+    Building these expressions takes thousands of calls into the JVM, so they
+    are built once per set of sparse fields and reused.
     """
     fields = _record_fields()
     names = {k: f"_v{i}" for i, k in enumerate(fields)}
-    resolved = first.select(
-        "imdb_id", "rec_ord", "rec",
-        *[(F.lit(None).cast("variant") if k in sparse else e).alias(names[k])
-          for k, e in fields.items()])
+    # Stage 1: resolved raw values; a sparse field is emptied.
+    resolved = ["imdb_id", "rec_ord", "rec"] + [
+        (F.lit(None).cast("variant") if k in sparse else e).alias(names[k])
+        for k, e in fields.items()]
 
     def v(key: str) -> Column:
         return F.col(names[key])
 
-    texts = resolved.select(
+    # Stage 2: free text of the parsed fields, reduced to the found amount or
+    # date; list and text columns in their final form.
+    lang = F.col("rec")[LANGUAGE_KEY]
+    texts = [
         "imdb_id", "rec_ord",
         *[as_string(v(k)).alias(name) for k, name in RECORD_TEXT_FIELDS.items()],
-        joined_text(v(BOX_OFFICE_KEY)).alias("_box_office"),
-        joined_text(v(BUDGET_KEY)).alias("_budget"),
-        joined_text(v(RELEASE_KEY)).alias("_release"),
+        T.extract_money_text(T.collapse_money_range(joined_text(v(BOX_OFFICE_KEY))))
+        .alias("_box_office"),
+        T.extract_money_text(T.strip_citations(T.collapse_money_range(joined_text(v(BUDGET_KEY)))))
+        .alias("_budget"),
+        F.regexp_substr(joined_text(v(RELEASE_KEY)), F.lit(T.DATE_ANY)).alias("_release"),
         joined_text(v(RUNTIME_KEY)).alias("_runtime"),
         is_missing(v(RUNTIME_KEY)).alias("_runtime_missing"),
-        F.col("rec")[LANGUAGE_KEY].alias("_language"),
-        *[as_list(v(k)).alias(name) for k, name in RECORD_LIST_FIELDS.items()])
-    parsed = normalize_money(texts, "_box_office", "box_office")
-    parsed = normalize_money(parsed, "_budget", "budget", strip_citation_marks=True)
-    parsed = normalize_release_date(parsed, "_release", "release_date")
-    parsed = normalize_minutes(parsed, "_runtime", "_minutes")
-    # A running time that is present but neither text nor list counts as 0.
-    parsed = parsed.withColumn(
-        "running_time",
-        F.when(F.col("_runtime_missing"), F.lit(None).cast("double"))
-         .otherwise(F.coalesce(F.col("_minutes"), F.lit(0.0))))
-    # The raw language value is kept for value counts, where a list and a
-    # plain string are different values.
-    lang = F.col("_language")
-    return parsed.select(
-        "imdb_id", "rec_ord", *RECORD_TEXT_FIELDS.values(),
-        "box_office", "budget", "release_date", "running_time",
-        *RECORD_LIST_FIELDS.values(),
+        *[as_list(v(k)).alias(name) for k, name in RECORD_LIST_FIELDS.items()],
+        # The raw language value is kept for value counts, where a list and
+        # a plain string are different values.
         F.when(~is_missing(lang), display_text(lang)).alias("language_value"),
-        F.when(~is_missing(lang), kind(lang) == "list").alias("language_is_list"))
+        F.when(~is_missing(lang), kind(lang) == "list").alias("language_is_list")]
+    # Stage 3: typed values. A running time that is present but neither text
+    # nor list counts as 0.
+    running_time = (F.when(F.col("_runtime_missing"), F.lit(None).cast("double"))
+                    .otherwise(F.coalesce(T.parse_minutes(F.col("_runtime")), F.lit(0.0))))
+    typed = [
+        "imdb_id", "rec_ord", *RECORD_TEXT_FIELDS.values(),
+        T.money_value(F.col("_box_office")).alias("box_office"),
+        T.money_value(F.col("_budget")).alias("budget"),
+        T.date_from_match(F.col("_release")).alias("release_date"),
+        running_time.alias("running_time"),
+        *RECORD_LIST_FIELDS.values(), "language_value", "language_is_list"]
+    return resolved, texts, typed
+
+
+def typed_records(first: DataFrame, sparse: set[str]) -> DataFrame:
+    """One typed row per film id from the first-per-film records.
+
+    Built in three projections (resolved values, then their text, then parsed
+    values) so that each stays small enough for code generation.
+    """
+    resolved, texts, typed = _typed_stages(frozenset(sparse), _gateway_key())
+    return first.select(*resolved).select(*texts).select(*typed)
 
 
 # Columns of the typed records, in order.
