@@ -37,22 +37,28 @@ def has_key(rec: Column, key: str) -> Column:
     return F.coalesce(F.map_contains_key(rec, F.lit(key)), F.lit(False))
 
 
-def filter_by_keys(df: DataFrame, any_of=DIRECTOR_KEYS, all_of=(LINK_KEY,),
-                   none_of=EPISODE_KEYS, rec: str = "rec") -> DataFrame:
-    """Keep records holding one of ``any_of``, all of ``all_of`` and none of
-    ``none_of``. Records that are not JSON objects are dropped."""
-    m = F.col(rec)
-    cond = m.isNotNull()
+def key_condition(rec: Column, any_of=DIRECTOR_KEYS, all_of=(LINK_KEY,),
+                  none_of=EPISODE_KEYS) -> Column:
+    """True for a record holding one of ``any_of``, all of ``all_of`` and
+    none of ``none_of``; false for a record that is not a JSON object."""
+    cond = rec.isNotNull()
     if any_of:
         anyc = None
         for k in any_of:
-            anyc = has_key(m, k) if anyc is None else (anyc | has_key(m, k))
+            anyc = has_key(rec, k) if anyc is None else (anyc | has_key(rec, k))
         cond = cond & anyc
     for k in all_of:
-        cond = cond & has_key(m, k)
+        cond = cond & has_key(rec, k)
     for k in none_of:
-        cond = cond & ~has_key(m, k)
-    return df.where(cond)
+        cond = cond & ~has_key(rec, k)
+    return F.coalesce(cond, F.lit(False))
+
+
+def filter_by_keys(df: DataFrame, any_of=DIRECTOR_KEYS, all_of=(LINK_KEY,),
+                   none_of=EPISODE_KEYS, rec: str = "rec") -> DataFrame:
+    """Keep records holding one of ``any_of``, all of ``all_of`` and none of
+    ``none_of``. Records that are not JSON objects are dropped."""
+    return df.where(key_condition(F.col(rec), any_of, all_of, none_of))
 
 
 def film_records(df: DataFrame, rec: str = "rec") -> DataFrame:

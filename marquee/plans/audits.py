@@ -18,7 +18,13 @@ from marquee.functions import text as T
 from marquee.functions.literals import normalized_title
 from marquee.functions.variant import as_string, is_missing, joined_text, json_text, kind
 from marquee.operators.normalize import normalize_minutes, normalize_money, normalize_release_date
-from marquee.operators.records import filter_by_keys, parse_records, resolve_value, with_film_id
+from marquee.operators.records import (
+    filter_by_keys,
+    key_condition,
+    parse_records,
+    resolve_value,
+    with_film_id,
+)
 from marquee.operators.relational import join_null_safe
 from marquee.plans import films
 from marquee.sources.raw import read_catalog, read_records
@@ -154,14 +160,26 @@ def match_unlinked_by_title_year(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def match_coverage_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row counting what survives each stage and what finds a partner."""
+    """One row counting what survives each stage and what finds a partner.
+
+    Each input is scanned by one aggregate that takes all of its counts at
+    once; the counts are scalar sub-queries of a one-row result.
+    """
     raw = read_records(spark, base_dir)
-    eligible = films.eligible_records(raw)
+    rec_counts = parse_records(raw).select(F.struct(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(key_condition(F.col("rec"))).alias("eligible")).alias("c")).scalar()
     records = films.clean_records(raw)
     raw_catalog = read_catalog(spark, base_dir)
+    cat_counts = raw_catalog.select(F.struct(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("adult") == "False").alias("kept")).alias("c")).scalar()
     catalog = films.clean_catalog_rows(raw_catalog)
     pairs = films.join_records_catalog(records, catalog)
-    kept = films.plausible_pairs(pairs)
+    pair_counts = pairs.select(F.struct(
+        F.count(F.lit(1)).alias("pairs"),
+        F.count_if(F.col("imdb_id").isNull()).alias("null_id"),
+        F.count_if(films.implausible(pairs)).alias("implausible")).alias("c")).scalar()
     films_unmatched = join_null_safe(records, catalog, "imdb_id", "left_anti")
     cat_unmatched = join_null_safe(catalog, records.select("imdb_id"), "imdb_id", "left_anti")
 
@@ -169,11 +187,14 @@ def match_coverage_report(spark: SparkSession, base_dir: str) -> DataFrame:
         return df.select(F.count(F.lit(1))).scalar()
 
     return spark.range(1).select(
-        n(raw).alias("records"), n(eligible).alias("eligible"), n(records).alias("films"),
-        n(raw_catalog).alias("catalog_rows"), n(catalog).alias("catalog_kept"),
-        n(pairs).alias("pairs"),
-        n(pairs.where(F.col("imdb_id").isNull())).alias("null_id_pairs"),
-        n(pairs.where(films.implausible(pairs))).alias("implausible"),
-        n(kept).alias("movies"),
+        rec_counts.getField("records").alias("records"),
+        rec_counts.getField("eligible").alias("eligible"),
+        n(records).alias("films"),
+        cat_counts.getField("rows").alias("catalog_rows"),
+        cat_counts.getField("kept").alias("catalog_kept"),
+        pair_counts.getField("pairs").alias("pairs"),
+        pair_counts.getField("null_id").alias("null_id_pairs"),
+        pair_counts.getField("implausible").alias("implausible"),
+        (pair_counts.getField("pairs") - pair_counts.getField("implausible")).alias("movies"),
         n(films_unmatched).alias("films_unmatched"),
         n(cat_unmatched).alias("catalog_unmatched"))

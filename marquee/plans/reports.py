@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marquee.fields import CREDIT_ROLES, STAR_COLUMNS, ZERO_FILL_PAIRS
 from marquee.functions.literals import literal_names
 from marquee.plans import films
-from marquee.plans.ratings import film_rating_summary_of, rated
+from marquee.plans.ratings import rated
 from marquee.sources.raw import read_catalog, read_ratings, read_records
 
 
@@ -202,8 +202,9 @@ def mean_rating_by_release_decade(spark: SparkSession, base_dir: str) -> DataFra
 def top_rated_films(spark: SparkSession, base_dir: str, top: int = 20,
                     min_votes: int = 50) -> DataFrame:
     """The best-rated films with enough votes, with their catalog titles."""
-    summary = film_rating_summary_of(read_ratings(spark, base_dir)).where(
-        F.col("votes") >= min_votes)
+    summary = (rated(read_ratings(spark, base_dir)).groupBy("movieId")
+               .agg(F.count(F.lit(1)).alias("votes"), F.avg("rating").alias("mean_rating"))
+               .where(F.col("votes") >= min_votes))
     titles = (_clean_catalog(spark, base_dir).where(F.col("kaggle_id").isNotNull())
               .groupBy("kaggle_id").agg(F.min("title").alias("title")))
     cand = summary.join(titles, summary["movieId"] == titles["kaggle_id"])
