@@ -112,9 +112,20 @@ def ingest_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     return cat.withColumn("line_ok", ok)
 
 
+def publish_catalog_audits(spark: SparkSession, raw_catalog: DataFrame) -> None:
+    """Publish the catalog's rejected lines (adult flag neither True nor
+    False) and the kept cells that could not be read, for review."""
+    root = output_root(spark)
+    publish_table(films.adult_domain_rejects(raw_catalog), root, "catalog_adult_rejects")
+    publish_table(films.catalog_cast_failures(raw_catalog), root, "catalog_cast_failures")
+
+
 def clean_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Non-adult catalog rows with typed numbers and dates."""
-    return films.clean_catalog_rows(read_catalog(spark, base_dir))
+    """Non-adult catalog rows with typed numbers and dates; the rejected
+    lines and unreadable cells are published as audit tables."""
+    raw = read_catalog(spark, base_dir)
+    publish_catalog_audits(spark, raw)
+    return films.clean_catalog_rows(raw)
 
 
 def adult_domain_audit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -180,10 +191,11 @@ def load_movies_table(spark: SparkSession, base_dir: str) -> DataFrame:
     The returned DataFrame reads the table just published.
     """
     root = output_root(spark)
-    raw_catalog = read_catalog(spark, base_dir)
-    publish_table(films.adult_domain_rejects(raw_catalog), root, "catalog_adult_rejects")
-    publish_table(films.catalog_cast_failures(raw_catalog), root, "catalog_cast_failures")
-    ingest_ratings(spark, base_dir)
+    publish_catalog_audits(spark, read_catalog(spark, base_dir))
+    # Ratings are read with their fixed schema and typed (analysing the plan
+    # reads the table's schema, so a table without the rating columns fails
+    # here, before anything is published); they are not published here.
+    ingest_ratings(spark, base_dir).schema
     records, catalog = _typed_inputs(spark, base_dir)
     path = publish_table(films.reconcile(records, catalog), root, "movies")
     return spark.read.parquet(path)
