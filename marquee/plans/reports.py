@@ -226,3 +226,17 @@ def duplicate_catalog_entries(spark: SparkSession, base_dir: str) -> DataFrame:
                  F.count_distinct("kaggle_id").alias("distinct_ids"),
                  F.count(F.lit(1)).alias("distinct_lines"))
             .where(F.col("rows") >= 2))
+
+
+def title_mismatch_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Kept record/catalog pairs whose titles differ even after normalising
+    case, white space and Unicode form: candidates for wrongly linked films
+    that the release-date rule does not catch."""
+    from marquee.functions.literals import normalized_title
+
+    pairs = _pairs(spark, base_dir)
+    differ = ~F.coalesce(normalized_title(F.col("title_wiki"))
+                         == normalized_title(F.col("title_kaggle")), F.lit(False))
+    return pairs.where(differ).select(
+        "imdb_id", "rec_ord", "kaggle_id", "title_wiki", "title_kaggle",
+        "release_date_wiki", "release_date_kaggle")

@@ -402,3 +402,27 @@ def test_match_unlinked_by_title_year(spark, base_dir):
                 want[(o, c["kaggle_id"], c["imdb_id"], c["title"])] += 1
     got = Counter(tuple(r) for r in audits.match_unlinked_by_title_year(spark, base_dir).collect())
     assert got == want
+
+
+def test_title_mismatch_pairs(spark, base_dir):
+    import unicodedata
+
+    recs, cat, _ = _load(base_dir)
+
+    def norm(t):
+        return None if t is None else " ".join(unicodedata.normalize("NFC", t).split()).casefold()
+
+    r_clean = brute.clean_records(recs)
+    want = Counter()
+    for c in brute.clean_catalog(cat):
+        r = r_clean.get(c["imdb_id"]) if c["imdb_id"] in r_clean else None
+        if r is None:
+            continue
+        rw, ck = r["release_date"], c["release_date"]
+        if rw is not None and ck is not None and rw > dt.date(1996, 1, 1) and ck < dt.date(1965, 1, 1):
+            continue
+        a, b = norm(r["title"]), norm(c["title"])
+        if a is None or b is None or a != b:
+            want[(c["imdb_id"], r["rec_ord"], c["kaggle_id"], r["title"], c["title"], rw, ck)] += 1
+    got = Counter(tuple(x) for x in reports.title_mismatch_pairs(spark, base_dir).collect())
+    assert got == want
