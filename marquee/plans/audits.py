@@ -26,7 +26,7 @@ from marquee.operators.records import (
     with_film_id,
 )
 from marquee.operators.relational import join_null_safe
-from marquee.plans import films
+from marquee.plans import films, jobs
 from marquee.sources.raw import read_catalog, read_records
 
 
@@ -198,3 +198,21 @@ def match_coverage_report(spark: SparkSession, base_dir: str) -> DataFrame:
         (pair_counts.getField("pairs") - pair_counts.getField("implausible")).alias("movies"),
         n(films_unmatched).alias("films_unmatched"),
         n(cat_unmatched).alias("catalog_unmatched"))
+
+
+# --- reference SQL ------------------------------------------------------------
+# DuckDB statement over the raw ``film_records`` table stating what
+# ``duplicate_film_records`` returns; the tests compare both.
+
+DUPLICATE_FILM_RECORDS_SQL = f"""
+SELECT imdb_id, count(*) AS records, count(DISTINCT payload) AS distinct_payloads,
+       min(rec_ord) AS first_rec_ord, max(rec_ord) AS last_rec_ord
+FROM (
+  SELECT rec_ord, payload,
+         CASE WHEN json_type(json_extract(payload, '$."imdb_link"')) = 'VARCHAR'
+              THEN nullif(regexp_extract(json_extract_string(payload, '$."imdb_link"'), 'tt[0-9]{{7}}'), '')
+         END AS imdb_id
+  FROM ({jobs.FILM_RECORDS_SQL}) eligible) ids
+WHERE imdb_id IS NOT NULL
+GROUP BY imdb_id HAVING count(*) >= 2
+"""

@@ -209,3 +209,36 @@ def movies_with_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     out = films.with_star_counts(movies, read_ratings(spark, base_dir))
     path = publish_table(out, output_root(spark), "movies_with_ratings")
     return spark.read.parquet(path)
+
+
+# --- reference SQL ------------------------------------------------------------
+# DuckDB statements over the raw ``film_records`` table that state what the
+# record jobs above return; the tests compare both.
+
+_IS_OBJECT = "(json_valid(payload) AND json_type(payload) = 'OBJECT')"
+_KEYS = "json_keys(payload)"
+
+FILM_RECORDS_SQL = f"""
+SELECT rec_ord, payload FROM film_records
+WHERE {_IS_OBJECT}
+  AND (list_contains({_KEYS}, 'Director') OR list_contains({_KEYS}, 'Directed by'))
+  AND list_contains({_KEYS}, 'imdb_link') AND NOT list_contains({_KEYS}, 'No. of episodes')
+"""
+
+EXTRACT_IMDB_ID_SQL = f"""
+SELECT rec_ord,
+       CASE WHEN {_IS_OBJECT} AND json_type(json_extract(payload, '$."imdb_link"')) = 'VARCHAR'
+            THEN nullif(regexp_extract(json_extract_string(payload, '$."imdb_link"'), 'tt[0-9]{{7}}'), '')
+       END AS imdb_id
+FROM film_records
+"""
+
+DEDUP_FILM_RECORDS_SQL = f"""
+SELECT imdb_id, min(rec_ord) AS rec_ord, count(*) AS group_size FROM (
+  SELECT rec_ord,
+         CASE WHEN json_type(json_extract(payload, '$."imdb_link"')) = 'VARCHAR'
+              THEN nullif(regexp_extract(json_extract_string(payload, '$."imdb_link"'), 'tt[0-9]{{7}}'), '')
+         END AS imdb_id
+  FROM ({FILM_RECORDS_SQL}) eligible) ids
+GROUP BY imdb_id
+"""
