@@ -12,36 +12,45 @@ from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "spark.marquee.output.dir"
 
+# Layout version of kept job state (stream checkpoints, incremental tables).
+# A change to a job's state schema takes a new version, so a restart never
+# resumes from state written by an incompatible release.
+STATE_VERSION = "v1"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session.
+    """The shared checkpoint folder of the session, stable across runs.
 
-    Reads the SparkContext's checkpoint directory, or ``spark.checkpoint.dir``
-    from the configuration. When neither is set, a local-mode session gets a
-    fresh temporary folder; on a cluster this raises, because a job that cuts
-    lineage or keeps state needs a folder every executor can reach.
+    ``spark.checkpoint.dir`` from the configuration when set; else the folder
+    given to ``SparkContext.setCheckpointDir`` (Spark checkpoints RDDs into a
+    per-application folder below it, but state that must survive a restart,
+    such as stream checkpoints, lives directly under it). When neither is
+    set, a local-mode session gets a fresh temporary folder; on a cluster
+    this raises, because a job that cuts lineage or keeps state needs a
+    folder every executor can reach. The SparkContext is given the folder
+    for its own checkpoints when it has none.
     """
-    jsc = spark.sparkContext._jsc.sc()
-    opt = jsc.getCheckpointDir()
-    if opt.isDefined():
-        return opt.get().rstrip("/")
-    conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not conf:
-        conf = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    conf = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
+        "spark.checkpoint.dir", None)
+    current = sc._jsc.sc().getCheckpointDir()
     if conf:
-        spark.sparkContext.setCheckpointDir(conf)
-        return conf.rstrip("/")
-    master = spark.sparkContext.master
-    if master.startswith("local"):
+        root = conf.rstrip("/")
+    elif current.isDefined():
+        path = sc._jvm.org.apache.hadoop.fs.Path(current.get())
+        root = path.getParent().toString().rstrip("/")
+    elif sc.master.startswith("local"):
         # A single-machine session (tests, local runs) with no folder named:
         # its own temporary folder is shared by all of its executor threads.
         import tempfile
 
-        conf = tempfile.mkdtemp(prefix="marquee-checkpoint-")
-        spark.sparkContext.setCheckpointDir(conf)
-        return conf
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
+        root = tempfile.mkdtemp(prefix="marquee-checkpoint-")
+    else:
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
+    if not current.isDefined():
+        sc.setCheckpointDir(root)
+    return root
 
 
 def output_root(spark: SparkSession) -> str:
@@ -61,4 +70,4 @@ def state_dir(spark: SparkSession, job: str, key: str) -> str:
     import hashlib
 
     digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/marquee-state/{job}/{digest}"
+    return f"{checkpoint_root(spark)}/marquee-state/{STATE_VERSION}/{job}/{digest}"
