@@ -1,17 +1,24 @@
 """Connected components over an incidence table, as iterated Spark joins.
 
-The graph is given as incidence rows ``(node, group)``: every node of a group
-is linked to every other node of it. Instead of emitting all node pairs of a
-group (quadratic in the group size), labels travel through the groups:
-
-    group label = min label of its nodes
-    node label  = min(own label, labels of its groups)
-
-repeated until no label changes. Each round is two hash aggregates with
-partial aggregation, so a huge group or a node in a third of all groups costs
-one buffered row per task. Each round's labels are checkpointed to the shared
-checkpoint folder, which cuts the lineage and lets a lost executor's work be
-re-read instead of recomputed from the first round.
+The graph is given as incidence rows ``(node, group)``: all nodes of a group
+are connected. Emitting every node pair of a group would be quadratic in the
+group size, so each group is first reduced to a star: every member is linked
+to the group's smallest node. The node graph is then contracted with the
+large-star / small-star rounds of Kiveris et al., "Connected Components in
+MapReduce and Beyond" (SoCC 2014), which finish in O(log n) rounds whatever
+the diameter:
+
+* large-star: every node links its larger neighbours to the smallest node of
+  its neighbourhood;
+* small-star: every node links itself and its smaller neighbours to the
+  smallest of them.
+
+The rounds end when every component is a star around its smallest node.
+Each round is a few hash aggregates and joins keyed by node, with partial
+aggregation, so a node with a huge neighbourhood costs one buffered row per
+task. Each round's edges are checkpointed to the shared checkpoint folder,
+which cuts the lineage and lets a lost executor's work be re-read instead of
+recomputed from the first round.
 """
 
 from __future__ import annotations
@@ -22,34 +29,62 @@ from pyspark.sql import functions as F
 from marquee.sources.storage import checkpoint_root
 
 
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = _both_ways(edges)
+    low = both.groupBy("a").agg(F.min("b").alias("m"))
+    low = low.select("a", F.least("a", "m").alias("m"))
+    return (both.join(low, "a").where(F.col("b") > F.col("a"))
+            .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    both = _both_ways(edges)
+    smaller = both.where(F.col("b") < F.col("a"))
+    low = smaller.groupBy("a").agg(F.min("b").alias("m"))
+    relinked = (smaller.join(low, "a")
+                .select(F.col("b").alias("a"), F.col("m").alias("b")))
+    own = low.select("a", F.col("m").alias("b"))
+    return (relinked.unionByName(own)
+            .where(F.col("a") != F.col("b"))
+            .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+            .distinct())
+
+
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every edge links a leaf to a centre that is no leaf, and
+    every leaf has exactly one centre."""
+    centres = edges.select(F.col("b").alias("a")).distinct()
+    leaf_centres = edges.join(centres, "a", "left_semi").limit(1).count()
+    if leaf_centres:
+        return False
+    multi = edges.groupBy("a").agg(F.count(F.lit(1)).alias("n")).where("n > 1").limit(1).count()
+    return multi == 0
+
+
 def connected_components(incidence: DataFrame, nodes: DataFrame, node: str = "node",
-                         group: str = "group", max_rounds: int = 1000) -> DataFrame:
+                         group: str = "group", max_rounds: int = 200) -> DataFrame:
     """Label every node of ``nodes`` with the smallest node of its component.
 
     ``incidence`` holds ``(node, group)`` rows; ``nodes`` holds the node
     column (nodes without groups form components of their own). Returns
     ``(node, component)``.
     """
-    spark = incidence.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(incidence.sparkSession)
     inc = incidence.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct()
-    inc = inc.checkpoint()
-    labels = (nodes.select(F.col(node).alias("n")).distinct()
-              .select("n", F.col("n").alias("label"))).checkpoint()
+    centre = inc.groupBy("g").agg(F.min("n").alias("c"))
+    edges = (inc.join(centre, "g").where(F.col("n") != F.col("c"))
+             .select(F.col("n").alias("a"), F.col("c").alias("b")).distinct()).checkpoint()
     for _ in range(max_rounds):
-        group_label = (inc.join(labels, "n").groupBy("g")
-                       .agg(F.min("label").alias("glabel")))
-        offered = (inc.join(group_label, "g").groupBy("n")
-                   .agg(F.min("glabel").alias("offer")))
-        step = labels.join(offered, "n", "left").select(
-            "n",
-            F.least("label", F.coalesce("offer", "label")).alias("label"),
-            F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("changed"))
-        step = step.checkpoint()
-        changed = step.where("changed").count()
-        labels = step.select("n", "label")
-        if changed == 0:
+        if _is_star_forest(edges):
             break
+        edges = _small_star(_large_star(edges)).checkpoint()
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
+    all_nodes = nodes.select(F.col(node).alias("a")).distinct()
+    labelled = all_nodes.join(edges, "a", "left").select(
+        F.col("a").alias(node), F.coalesce(F.col("b"), F.col("a")).alias("component"))
+    return labelled

@@ -104,3 +104,18 @@ def test_keep_first_generic(spark):
     got = sorted((tuple(r) for r in keep_first(df, "key", "ord", "n").collect()),
                  key=lambda r: (r[0] is None, r))
     assert got == [("k", 1, "a", 2), (None, 2, "b", 2)]
+
+
+def test_components_long_chain_and_groups(spark):
+    from marquee.operators.graph import connected_components
+
+    n = 300
+    # A chain of groups {i, i+1} (diameter n) and a few overlapping triples.
+    rows = [(i, i) for i in range(n)] + [(i + 1, i) for i in range(n)]
+    rows += [(1000, 5000), (1001, 5000), (1002, 5000), (1002, 5001), (1003, 5001), (2000, 5002)]
+    inc = spark.createDataFrame(rows, "node LONG, group LONG")
+    nodes = inc.select("node").union(spark.createDataFrame([(7000,)], "node LONG"))
+    got = {r[0]: r[1] for r in connected_components(inc, nodes).collect()}
+    assert all(got[i] == 0 for i in range(n + 1))
+    assert [got[k] for k in (1000, 1001, 1002, 1003)] == [1000] * 4
+    assert got[2000] == 2000 and got[7000] == 7000
