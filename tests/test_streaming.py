@@ -114,3 +114,16 @@ def test_incremental_movies(spark, base_dir, scratch):
     assert key(out) == key(want)
     assert key(again) == key(want)
     assert films.MOVIES_COLUMNS == out.columns
+
+
+def test_registered_stream_jobs_rerun_without_double_counting(spark, base_dir):
+    from marquee.streaming.ratings import stream_rating_histogram
+    from marquee.streaming.records import stream_record_dedup
+
+    want = jobs.dedup_film_records(spark, base_dir)
+    assert _rows(stream_record_dedup(spark, base_dir), 1) == _rows(want, 1)
+    assert _rows(stream_record_dedup(spark, base_dir), 1) == _rows(want, 1)
+    hist = ratings.rating_histogram(spark, base_dir).select(
+        "movieId", *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in STAR_COLUMNS])
+    assert _rows(stream_rating_histogram(spark, base_dir), 1) == _rows(hist, 1)
+    assert _rows(stream_rating_histogram(spark, base_dir), 1) == _rows(hist, 1)
