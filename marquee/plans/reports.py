@@ -240,3 +240,28 @@ def title_mismatch_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     return pairs.where(differ).select(
         "imdb_id", "rec_ord", "kaggle_id", "title_wiki", "title_kaggle",
         "release_date_wiki", "release_date_kaggle")
+
+
+# --- reference SQL ------------------------------------------------------------
+# DuckDB statements over the raw tables that state what two of the catalog
+# and rating reports return; the tests compare both.
+
+MEAN_RATING_BY_RELEASE_DECADE_SQL = f"""
+WITH c AS ({films.CLEAN_CATALOG_SQL}),
+fd AS (SELECT DISTINCT kaggle_id, CAST(floor(year(release_date) / 10) * 10 AS INTEGER) AS decade
+       FROM c WHERE kaggle_id IS NOT NULL AND release_date IS NOT NULL),
+r AS (SELECT movieId, rating FROM film_ratings WHERE movieId IS NOT NULL AND rating IS NOT NULL)
+SELECT decade, count(DISTINCT movieId) AS films, count(*) AS votes, avg(rating) AS mean_rating
+FROM r JOIN fd ON r.movieId = fd.kaggle_id GROUP BY decade
+"""
+
+TOP_RATED_FILMS_SQL = f"""
+WITH s AS (SELECT movieId, count(*) AS votes, avg(rating) AS mean_rating FROM film_ratings
+           WHERE movieId IS NOT NULL AND rating IS NOT NULL GROUP BY movieId HAVING count(*) >= 50),
+t AS (SELECT kaggle_id, min(title) AS title FROM ({films.CLEAN_CATALOG_SQL})
+      WHERE kaggle_id IS NOT NULL GROUP BY kaggle_id)
+SELECT CAST(row_number() OVER (ORDER BY mean_rating DESC, votes DESC, movieId) AS INTEGER) AS rank,
+       movieId, title, votes, mean_rating
+FROM s JOIN t ON s.movieId = t.kaggle_id
+ORDER BY rank LIMIT 20
+"""
