@@ -40,6 +40,13 @@ from marquee.functions import text as T
 from marquee.functions.text import try_cast
 from marquee.functions.variant import as_list, as_string, display_text, is_missing, joined_text, kind
 from marquee.operators.records import film_records, parse_records, resolve_value, with_film_id
+from marquee.operators.table import (
+    attach_histogram,
+    drop_superseded,
+    keep_flag,
+    rename_output,
+    select_output,
+)
 from marquee.operators.relational import fill_zero_from, join_null_safe, keep_first, not_true
 
 # --- scraped records --------------------------------------------------------
@@ -205,8 +212,9 @@ def catalog_readers() -> dict[str, Column]:
 
 
 def non_adult(catalog: DataFrame) -> DataFrame:
-    """Catalog rows whose adult flag is exactly the text ``False``."""
-    return catalog.where(F.col("adult") == "False")
+    """Catalog rows whose adult flag is exactly the text ``False`` (the flag
+    column itself is dropped)."""
+    return keep_flag(catalog, "adult", "False")
 
 
 def adult_domain_rejects(catalog: DataFrame) -> DataFrame:
@@ -270,23 +278,21 @@ def plausible_pairs(pairs: DataFrame) -> DataFrame:
     return pairs.where(not_true(implausible(pairs)))
 
 
+# Published names of the columns that keep a side's value under another name.
+MOVIES_RENAMES = {
+    "title_kaggle": "title", "url": "wikipedia_url",
+    "release_date_kaggle": "release_date", "budget_kaggle": "budget",
+}
+
+
 def resolve_movies(pairs: DataFrame) -> DataFrame:
     """Kept pairs -> the 31 published columns: catalog values first, catalog
     zeros of runtime, budget and revenue filled from the record."""
-    filled = {out: fill_zero_from(F.col(cat), F.col(rec)) for out, cat, rec in ZERO_FILL_PAIRS}
-    renamed = {
-        "title": F.col("title_kaggle"), "wikipedia_url": F.col("url"),
-        "release_date": F.col("release_date_kaggle"),
-    }
-    exprs = []
-    for name in MOVIES_COLUMNS:
-        if name in filled:
-            exprs.append(filled[name].alias(name))
-        elif name in renamed:
-            exprs.append(renamed[name].alias(name))
-        else:
-            exprs.append(F.col(name))
-    return pairs.select(*exprs)
+    filled = pairs.withColumns(
+        {cat: fill_zero_from(F.col(cat), F.col(rec)) for _, cat, rec in ZERO_FILL_PAIRS})
+    superseded = drop_superseded(
+        filled, ["title_wiki", "release_date_wiki"] + [rec for _, _, rec in ZERO_FILL_PAIRS])
+    return select_output(rename_output(superseded, MOVIES_RENAMES), MOVIES_COLUMNS)
 
 
 def reconcile_pairs(records: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -331,10 +337,7 @@ def with_star_counts(movies: DataFrame, ratings: DataFrame, key: str = "kaggle_i
     Ratings are aggregated to one row per film before the join.
     """
     counts = star_counts(ratings).withColumnRenamed("movieId", "_film")
-    joined = movies.join(counts, movies[key] == counts["_film"], "left")
-    return joined.select(
-        *[movies[c] for c in movies.columns],
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in STAR_COLUMNS])
+    return attach_histogram(movies, counts, key, "_film", STAR_COLUMNS)
 
 
 # --- reference SQL ------------------------------------------------------------

@@ -17,6 +17,7 @@ from marquee.operators.records import (
     synonym_long,
     with_film_id,
 )
+from marquee.operators.table import epoch_to_timestamp
 from marquee.plans import films
 from marquee.sources.raw import read_catalog, read_ratings, read_records
 from marquee.sources.sinks import publish_table
@@ -144,10 +145,8 @@ def catalog_cast_failures(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ingest_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ratings with Unix seconds turned into a zone-less UTC timestamp."""
-    from marquee.plans.ratings import rated_at
-
-    r = read_ratings(spark, base_dir)
-    return r.select("userId", "movieId", "rating", rated_at(F.col("timestamp")).alias("rated_at"))
+    r = epoch_to_timestamp(read_ratings(spark, base_dir), "timestamp", "rated_at")
+    return r.select("userId", "movieId", "rating", "rated_at")
 
 
 def non_adult_film_vote_histogram(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.fields import STAR_COLUMNS, STAR_VALUES
+from marquee.functions.clock import utc_wall_clock
+from marquee.operators.table import count_by, pivot_counts
 from marquee.plans import films
 from marquee.sources.raw import read_catalog, read_ratings
 from marquee.sources.sinks import publish_table
@@ -20,12 +22,8 @@ from marquee.sources.storage import output_root
 
 
 def rated_at(seconds: Column) -> Column:
-    """Unix seconds -> TIMESTAMP_NTZ holding the UTC wall-clock time.
-
-    Adds the seconds to the zone-less epoch, so the result never depends on
-    the session time zone.
-    """
-    return F.timestamp_add("SECOND", seconds, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    """Unix seconds -> TIMESTAMP_NTZ holding the UTC wall-clock time."""
+    return utc_wall_clock(seconds)
 
 
 def utc_day(seconds: Column) -> Column:
@@ -43,16 +41,14 @@ def rated(ratings: DataFrame) -> DataFrame:
 
 def rating_counts_long(spark: SparkSession, base_dir: str) -> DataFrame:
     """Votes (rows with a user) per film and star value."""
-    return (rated(read_ratings(spark, base_dir))
-            .groupBy("movieId", "rating")
-            .agg(F.count("userId").alias("votes")))
+    return count_by(read_ratings(spark, base_dir), ["movieId", "rating"], "userId", "votes")
 
 
 def rating_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per rated film, one vote-count column per star value (NULL
     for a star value the film never received)."""
-    counts = films.star_counts(read_ratings(spark, base_dir), null_when_unseen=True)
-    return counts.select("movieId", *STAR_COLUMNS)
+    long = rating_counts_long(spark, base_dir)
+    return pivot_counts(long, "movieId", "rating", STAR_VALUES, "votes", STAR_COLUMNS)
 
 
 # --- summaries --------------------------------------------------------------
