@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.fields import CREDIT_ROLES, STAR_COLUMNS, ZERO_FILL_PAIRS
 from marquee.functions.literals import literal_names
+from marquee.operators.relational import value_counts
 from marquee.plans import films
 from marquee.plans.ratings import rated
 from marquee.sources.raw import read_catalog, read_ratings, read_records
@@ -98,8 +99,7 @@ def language_value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def video_value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Catalog video flag over the matched films."""
-    p = _pairs(spark, base_dir)
-    return p.groupBy("video").agg(F.count(F.lit(1)).alias("pairs")).orderBy(F.desc("pairs"))
+    return value_counts(_pairs(spark, base_dir), "video", "pairs").orderBy(F.desc("pairs"))
 
 
 def implausible_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
