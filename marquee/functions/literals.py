@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 
-def _make_literal_names():
+def _make_literal_names(shape: str):
     # Built inside a function so that the UDF ships by value to the Python
     # workers and needs nothing but the standard library there.
+    want = list if shape == "list" else dict
+
     def names_of(text):
         if text is None:
             return None
@@ -29,9 +31,9 @@ def _make_literal_names():
             value = ast.literal_eval(text)
         except (ValueError, SyntaxError, TypeError, MemoryError, RecursionError):
             return None
-        if not isinstance(value, (list, tuple, dict)):
+        if not isinstance(value, want):
             return None
-        items = value if isinstance(value, (list, tuple)) else [value]
+        items = value if isinstance(value, list) else [value]
         return [item["name"] for item in items
                 if isinstance(item, dict) and isinstance(item.get("name"), str)]
 
@@ -55,17 +57,18 @@ def _make_normalized_title():
     return normalized_title_udf
 
 
-_literal_names = _make_literal_names()
+_literal_names = {"list": _make_literal_names("list"), "dict": _make_literal_names("dict")}
 _normalized_title = _make_normalized_title()
 
 
-def literal_names(text: Column) -> Column:
-    """``name`` values of a Python-literal dict or list of dicts.
+def literal_names(text: Column, shape: str = "list") -> Column:
+    """``name`` values of a Python-literal list of dicts (``shape="list"``)
+    or of a single dict (``shape="dict"``).
 
-    NULL when the text is NULL or not such a literal; dicts without a text
-    ``name`` contribute nothing.
+    NULL when the text is NULL or not a literal of that shape; items that are
+    not dicts with a text ``name`` contribute nothing.
     """
-    return _literal_names(text)
+    return _literal_names[shape](text)
 
 
 def normalized_title(text: Column) -> Column:

@@ -162,7 +162,7 @@ def collection_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Film series: films per collection and the first release date."""
     cat = _clean_catalog(spark, base_dir)
     named = (cat.select("kaggle_id", "release_date",
-                        F.explode(literal_names(F.col("belongs_to_collection"))).alias("collection"))
+                        F.explode(literal_names(F.col("belongs_to_collection"), "dict")).alias("collection"))
              .where(F.col("collection").isNotNull()))
     return named.groupBy("collection").agg(
         F.count_distinct("kaggle_id").alias("films"),

@@ -266,7 +266,7 @@ def reconcile(records, catalog_rows):
     return out
 
 
-def literal_names(text):
+def literal_names(text, shape=list):
     import ast
 
     if text is None:
@@ -275,9 +275,9 @@ def literal_names(text):
         v = ast.literal_eval(text)
     except (ValueError, SyntaxError, TypeError, MemoryError, RecursionError):
         return None
-    if not isinstance(v, (list, tuple, dict)):
+    if not isinstance(v, shape):
         return None
-    items = v if isinstance(v, (list, tuple)) else [v]
+    items = v if isinstance(v, list) else [v]
     return [i["name"] for i in items if isinstance(i, dict) and isinstance(i.get("name"), str)]
 
 

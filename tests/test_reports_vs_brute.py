@@ -177,7 +177,7 @@ def test_catalog_reports(spark, base_dir):
         k: len(v) for k, v in companies.items()}
     coll = defaultdict(lambda: [set(), None])
     for c in clean:
-        for n in brute.literal_names(c["belongs_to_collection"]) or []:
+        for n in brute.literal_names(c["belongs_to_collection"], dict) or []:
             a = coll[n]
             if c["kaggle_id"] is not None:
                 a[0].add(c["kaggle_id"])
