@@ -17,7 +17,7 @@ from marquee.fields import STAR_COLUMNS, STAR_VALUES
 from marquee.plans.ratings import utc_day
 from marquee.sources.raw import RATINGS_SCHEMA
 from marquee.sources.storage import state_dir
-from marquee.streaming.sink import all_batches, batch_writer, file_stream, latest_by_key
+from marquee.streaming.sink import BatchTable, file_stream, latest_per_key
 
 
 def ratings_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -51,9 +51,9 @@ def run_rating_histogram(spark: SparkSession, source: str, state: str,
     counts = rated.groupBy("movieId").agg(
         *[F.count_if((F.col("rating") == F.lit(v)) & user).alias(c)
           for v, c in zip(STAR_VALUES, STAR_COLUMNS)])
-    sink = f"{state}/table"
-    _run(counts.writeStream.outputMode("update").foreachBatch(batch_writer(sink)), state)
-    return latest_by_key(spark, sink, HISTOGRAM_SCHEMA, ["movieId"])
+    table = BatchTable(f"{state}/table", HISTOGRAM_SCHEMA, latest_per_key(["movieId"]))
+    _run(counts.writeStream.outputMode("update").foreachBatch(table.writer()), state)
+    return table.read(spark)
 
 
 def stream_rating_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -78,6 +78,16 @@ def _daily_users(batch: DataFrame) -> DataFrame:
             .select(utc_day(F.col("timestamp")).alias("day"), "userId").distinct())
 
 
+def _sum_parts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("day").agg(
+        F.sum("rows").cast("bigint").alias("rows"), F.sum("votes").cast("bigint").alias("votes"),
+        F.sum("stars").alias("stars"))
+
+
+def _distinct_users(rows: DataFrame) -> DataFrame:
+    return rows.select("day", "userId").distinct()
+
+
 def run_daily_rating_counts(spark: SparkSession, source: str, state: str,
                             files_per_batch: int | None = None) -> DataFrame:
     """Process new rating files into per-day counts kept under ``state``.
@@ -87,23 +97,21 @@ def run_daily_rating_counts(spark: SparkSession, source: str, state: str,
     over all batches, so a row arriving weeks late updates its own day.
     """
     stream = ratings_stream(spark, source, files_per_batch)
-    parts, users = f"{state}/parts", f"{state}/users"
+    parts = BatchTable(f"{state}/parts", DAILY_PARTS_SCHEMA, _sum_parts)
+    users = BatchTable(f"{state}/users", DAILY_USERS_SCHEMA, _distinct_users)
+    write_parts, write_users = parts.writer(_daily_parts), users.writer(_daily_users)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            batch_writer(parts, _daily_parts)(batch, batch_id)
-            batch_writer(users, _daily_users)(batch, batch_id)
+            write_parts(batch, batch_id)
+            write_users(batch, batch_id)
         finally:
             batch.unpersist()
 
     _run(stream.writeStream.foreachBatch(write), state)
-    totals = all_batches(spark, parts, DAILY_PARTS_SCHEMA).groupBy("day").agg(
-        F.sum("rows").cast("bigint").alias("rows"), F.sum("votes").cast("bigint").alias("votes"),
-        F.sum("stars").alias("stars"))
-    day_users = (all_batches(spark, users, DAILY_USERS_SCHEMA)
-                 .groupBy("day").agg(F.count_distinct("userId").alias("users")))
-    return (totals.join(day_users, "day", "left")
+    day_users = users.read(spark).groupBy("day").agg(F.count_distinct("userId").alias("users"))
+    return (parts.read(spark).join(day_users, "day", "left")
             .select("day", "rows", "votes",
                     F.coalesce(F.col("users"), F.lit(0)).alias("users"),
                     F.when(F.col("votes") > 0, F.col("stars") / F.col("votes")).alias("mean_rating")))

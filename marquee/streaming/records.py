@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marquee.operators.records import film_records, parse_records, with_film_id
 from marquee.sources.raw import RECORDS_SCHEMA
 from marquee.sources.storage import state_dir
-from marquee.streaming.sink import batch_writer, file_stream, latest_by_key
+from marquee.streaming.sink import BatchTable, file_stream, latest_per_key
 
 DEDUP_SCHEMA = "imdb_id STRING, rec_ord BIGINT, group_size BIGINT"
 
@@ -26,14 +26,14 @@ def run_record_dedup(spark: SparkSession, source: str, state: str,
     recs = with_film_id(film_records(parse_records(stream)))
     firsts = recs.groupBy("imdb_id").agg(
         F.min("rec_ord").alias("rec_ord"), F.count(F.lit(1)).alias("group_size"))
-    sink = f"{state}/table"
+    table = BatchTable(f"{state}/table", DEDUP_SCHEMA, latest_per_key(["imdb_id"]))
     query = (firsts.writeStream.outputMode("update")
-             .foreachBatch(batch_writer(sink))
+             .foreachBatch(table.writer())
              .option("checkpointLocation", f"{state}/checkpoint")
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return latest_by_key(spark, sink, DEDUP_SCHEMA, ["imdb_id"])
+    return table.read(spark)
 
 
 def stream_record_dedup(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -127,3 +127,29 @@ def test_registered_stream_jobs_rerun_without_double_counting(spark, base_dir):
         "movieId", *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in STAR_COLUMNS])
     assert _rows(stream_rating_histogram(spark, base_dir), 1) == _rows(hist, 1)
     assert _rows(stream_rating_histogram(spark, base_dir), 1) == _rows(hist, 1)
+
+
+def test_stream_tables_read_from_snapshots(spark, base_dir, scratch, monkeypatch):
+    from marquee.streaming import sink
+
+    monkeypatch.setattr(sink, "SNAPSHOT_EVERY", 2)
+    src = os.path.join(scratch, "in")
+    parts = _split(f"{base_dir}/film_ratings.parquet", os.path.join(scratch, "all"), 5)
+    os.makedirs(src)
+    for p in parts:
+        os.link(p, os.path.join(src, os.path.basename(p)))
+    state = os.path.join(scratch, "state")
+    got = run_rating_histogram(spark, src, state, files_per_batch=1)
+    assert sorted(os.listdir(os.path.join(state, "table_snapshots"))) == ["upto=2", "upto=4"]
+    want = ratings.rating_histogram(spark, base_dir).select(
+        "movieId", *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in STAR_COLUMNS])
+    assert _rows(got, 1) == _rows(want, 1)
+    daily_state = os.path.join(scratch, "daily")
+    daily = run_daily_rating_counts(spark, src, daily_state, files_per_batch=1)
+    r = spark.read.parquet(f"{base_dir}/film_ratings.parquet")
+    day = F.to_date(F.timestamp_add("SECOND", F.col("timestamp"),
+                                    F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")))
+    expect = r.groupBy(day.alias("day")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count("rating").alias("votes"),
+        F.count_distinct("userId").alias("users"))
+    assert sorted(tuple(x[:4]) for x in daily.collect()) == sorted(tuple(x) for x in expect.collect())
