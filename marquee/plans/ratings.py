@@ -94,15 +94,26 @@ def monthly_rating_activity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def latest_rating_per_user_film(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each user's current rating of each film: the latest vote wins, the
-    higher rating among votes at the same second."""
+    higher rating among votes at the same second.
+
+    The log is hash-partitioned once by (user, film); both aggregations below
+    (per second, then per pair) run on that partitioning without another
+    shuffle, and both are hash aggregates over plain numbers: the highest
+    rating of each second, then the rating of the latest second (``max_by``
+    over unique seconds, so no tie is left to chance).
+    """
     r = read_ratings(spark, base_dir).where(
         F.col("userId").isNotNull() & F.col("movieId").isNotNull()
         & F.col("rating").isNotNull())
-    latest = r.groupBy("userId", "movieId").agg(
-        F.max(F.struct("timestamp", "rating")).alias("last"),
-        F.count(F.lit(1)).alias("votes"))
-    return latest.select("userId", "movieId", F.col("last.rating").alias("rating"),
-                         rated_at(F.col("last.timestamp")).alias("rated_at"), "votes")
+    per_second = (r.repartition("userId", "movieId")
+                  .groupBy("userId", "movieId", "timestamp")
+                  .agg(F.max("rating").alias("rating"), F.count(F.lit(1)).alias("n")))
+    latest = per_second.groupBy("userId", "movieId").agg(
+        F.max_by("rating", "timestamp").alias("rating"),
+        F.max("timestamp").alias("timestamp"),
+        F.sum("n").cast("bigint").alias("votes"))
+    return latest.select("userId", "movieId", "rating",
+                         rated_at(F.col("timestamp")).alias("rated_at"), "votes")
 
 
 def duplicate_rating_lines(spark: SparkSession, base_dir: str) -> DataFrame:
