@@ -47,7 +47,7 @@ from marquee.operators.table import (
     rename_output,
     select_output,
 )
-from marquee.operators.relational import fill_zero_from, join_null_safe, keep_first, not_true
+from marquee.operators.relational import fill_zero_from, join_null_safe, not_true
 
 # --- scraped records --------------------------------------------------------
 
@@ -58,11 +58,29 @@ def eligible_records(records: DataFrame) -> DataFrame:
     return with_film_id(film_records(parse_records(records)))
 
 
-def first_per_film(eligible: DataFrame) -> DataFrame:
-    """The first record per film id in file order (NULL ids form one group):
-    ``imdb_id, rec_ord, payload, rec, group_size``."""
-    return keep_first(eligible.select("imdb_id", "rec_ord", "payload", "rec"),
-                      "imdb_id", "rec_ord", "group_size")
+def first_ids(eligible: DataFrame) -> DataFrame:
+    """Per film id (NULL ids form one group): the smallest ``rec_ord`` and
+    the group size -- ``imdb_id, rec_ord, group_size``.
+
+    A hash aggregate over plain numbers with map-side partial aggregation, so
+    a film id (or the NULL group) holding a third of all records costs one
+    buffered row per task.
+    """
+    return eligible.groupBy("imdb_id").agg(
+        F.min("rec_ord").alias("rec_ord"), F.count(F.lit(1)).alias("group_size"))
+
+
+def first_per_film(records: DataFrame) -> DataFrame:
+    """The first film record per film id in file order, parsed:
+    ``imdb_id, rec_ord, payload, rec, group_size``.
+
+    The kept record numbers are joined back to the raw records on
+    ``rec_ord`` (unique, so the join has no hot key) and only the kept
+    payloads are parsed again.
+    """
+    ids = first_ids(eligible_records(records))
+    kept = records.select("rec_ord", "payload").join(ids, "rec_ord")
+    return parse_records(kept).select("imdb_id", "rec_ord", "payload", "rec", "group_size")
 
 
 def _gateway_key() -> int:
@@ -169,7 +187,7 @@ TYPED_RECORD_COLUMNS = (["imdb_id", "rec_ord"] + list(RECORD_TEXT_FIELDS.values(
 
 def clean_records(records: DataFrame) -> DataFrame:
     """Raw ``rec_ord, payload`` records -> one typed row per film id."""
-    first = first_per_film(eligible_records(records))
+    first = first_per_film(records)
     return typed_records(first, sparse_fields(first))
 
 

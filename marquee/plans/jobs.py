@@ -62,8 +62,7 @@ def merge_synonym_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dedup_film_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """First film record per film id, with the size of its group."""
-    first = films.first_per_film(films.eligible_records(read_records(spark, base_dir)))
-    return first.select("imdb_id", "rec_ord", "group_size")
+    return films.first_ids(films.eligible_records(read_records(spark, base_dir)))
 
 
 def film_record_null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -82,7 +81,7 @@ def film_record_null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 def drop_sparse_record_fields(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sparse-field decision per field of the first-per-film records, with the
     null counts behind it."""
-    first = films.first_per_film(films.eligible_records(read_records(spark, base_dir)))
+    first = films.first_per_film(read_records(spark, base_dir))
     m = first.select("imdb_id", resolved_map(F.col("rec")).alias("m"))
     rows = first.select(F.count(F.lit(1))).scalar()
     fields = (m.select(F.explode("m").alias("field", "v"))

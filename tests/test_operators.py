@@ -46,8 +46,8 @@ def test_film_id(spark):
 
 
 def test_keep_first_null_group(spark):
-    elig = films.eligible_records(spark.createDataFrame(RECORDS, "rec_ord BIGINT, payload STRING"))
-    first = {r[0]: (r[1], r[2]) for r in films.first_per_film(elig)
+    raw = spark.createDataFrame(RECORDS, "rec_ord BIGINT, payload STRING")
+    first = {r[0]: (r[1], r[2]) for r in films.first_per_film(raw)
              .select("imdb_id", "rec_ord", "group_size").collect()}
     assert first == {"tt0000001": (1, 2), "tt1234567": (3, 1), None: (7, 3)}
 
