@@ -74,13 +74,13 @@ def with_film_id(df: DataFrame, rec: str = "rec", out: str = "imdb_id") -> DataF
 
 def resolve_value(rec: Column, field: str, sources=None) -> Column:
     """Value of a canonical field: the first present source key, strongest
-    first, then the field's own key. A JSON null from a present key wins."""
+    first, then the field's own key. A JSON null from a present key wins:
+    it is a VARIANT null, not an SQL NULL, so ``coalesce`` stops at it."""
     sources = SYNONYM_RULES.get(field, []) if sources is None else sources
-    expr = None
-    for key in list(sources) + [field]:
-        cond = F.map_contains_key(rec, F.lit(key))
-        expr = F.when(cond, rec[key]) if expr is None else expr.when(cond, rec[key])
-    return expr
+    keys = list(sources) + [field]
+    if len(keys) == 1:
+        return rec[keys[0]]
+    return F.coalesce(*[rec[k] for k in keys])
 
 
 def resolve_source(rec: Column, field: str, sources=None) -> Column:
@@ -88,7 +88,7 @@ def resolve_source(rec: Column, field: str, sources=None) -> Column:
     sources = SYNONYM_RULES.get(field, []) if sources is None else sources
     expr = None
     for key in list(sources) + [field]:
-        cond = F.map_contains_key(rec, F.lit(key))
+        cond = rec[key].isNotNull()
         expr = F.when(cond, F.lit(key)) if expr is None else expr.when(cond, F.lit(key))
     return expr
 
