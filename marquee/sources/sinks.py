@@ -6,7 +6,11 @@ committed every file does a small pointer file switch to it. The pointer is
 written beside the table and moved into place with one file-system rename,
 which is atomic on HDFS-compatible stores and local disks. A run that fails or
 is stopped before the switch leaves the previous version published. Version
-folders of earlier runs are left in place for the operator's own retention.
+folders are hidden (their names start with ``_``), so reading the table folder
+itself as Parquet can never mix versions; ``read_published`` follows the
+pointer, and the session also gets a temporary view of the table's name.
+Version folders of earlier runs are left in place for the operator's own
+retention.
 
 ``replace_jdbc_table`` does the same against a database: it loads a staging
 table and swaps it in with one transaction.
@@ -69,11 +73,12 @@ def publish_table(df: DataFrame, root: str, name: str) -> str:
     """Replace table ``name`` under ``root`` with ``df``; return the new version path."""
     spark = df.sparkSession
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    version = f"v-{stamp}-{uuid.uuid4().hex[:12]}"
+    version = f"_v-{stamp}-{uuid.uuid4().hex[:12]}"
     table_dir = f"{root.rstrip('/')}/{name}"
     target = f"{table_dir}/{version}"
     df.write.mode("errorifexists").parquet(target)
     _write_text(spark, f"{table_dir}/{POINTER}", version + "\n")
+    spark.read.parquet(target).createOrReplaceTempView(name)
     return target
 
 

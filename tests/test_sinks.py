@@ -54,3 +54,12 @@ def test_load_movies_table_rerun(spark, base_dir, scratch):
         assert quarantine.where(F.col("reason").isNull()).count() == 0
     finally:
         spark.conf.unset("spark.marquee.output.dir")
+
+
+def test_table_folder_never_mixes_versions(spark, scratch):
+    root = os.path.join(scratch, "tables")
+    publish_table(spark.range(4), root, "t")
+    publish_table(spark.range(2), root, "t")
+    with pytest.raises(Exception):
+        spark.read.parquet(os.path.join(root, "t")).count()
+    assert spark.table("t").count() == 2
