@@ -265,3 +265,20 @@ SELECT CAST(row_number() OVER (ORDER BY mean_rating DESC, votes DESC, movieId) A
 FROM s JOIN t ON s.movieId = t.kaggle_id
 ORDER BY rank LIMIT 20
 """
+
+
+def figure_disagreement_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per figure (runtime, budget, revenue) over the kept pairs: how many
+    pairs hold both a record and a non-zero catalog value, how many of them
+    disagree, and the spread of record/catalog ratios among those that do
+    (approximate quartiles with a bounded-memory sketch, rank error below
+    1/1000), to judge which source to trust for each figure."""
+    f = _figures(_pairs(spark, base_dir))
+    both = f.where(F.col("catalog_value").isNotNull() & F.col("record_value").isNotNull()
+                   & (F.col("catalog_value") != 0))
+    differ = F.col("catalog_value") != F.col("record_value")
+    ratio = F.when(differ, F.col("record_value") / F.col("catalog_value"))
+    return both.groupBy("column").agg(
+        F.count(F.lit(1)).alias("compared"),
+        F.count_if(differ).alias("disagree"),
+        F.percentile_approx(ratio, [0.25, 0.5, 0.75], 1000).alias("ratio_quartiles"))

@@ -426,3 +426,35 @@ def test_title_mismatch_pairs(spark, base_dir):
             want[(c["imdb_id"], r["rec_ord"], c["kaggle_id"], r["title"], c["title"], rw, ck)] += 1
     got = Counter(tuple(x) for x in reports.title_mismatch_pairs(spark, base_dir).collect())
     assert got == want
+
+
+def test_figure_disagreement_summary(spark, base_dir):
+    got = {r[0]: (r[1], r[2], r[3]) for r in reports.figure_disagreement_summary(spark, base_dir).collect()}
+    recs, cat, _ = _load(base_dir)
+    r_clean = brute.clean_records(recs)
+    compared, ratios = Counter(), defaultdict(list)
+    for c in brute.clean_catalog(cat):
+        if c["imdb_id"] not in r_clean:
+            continue
+        r = r_clean[c["imdb_id"]]
+        rw, ck = r["release_date"], c["release_date"]
+        if rw is not None and ck is not None and rw > dt.date(1996, 1, 1) and ck < dt.date(1965, 1, 1):
+            continue
+        for name, ck_, rk in [("runtime", "runtime", "running_time"), ("budget", "budget", "budget"),
+                              ("revenue", "revenue", "box_office")]:
+            if c[ck_] is not None and r[rk] is not None and c[ck_] != 0:
+                compared[name] += 1
+                if c[ck_] != r[rk]:
+                    ratios[name].append(r[rk] / c[ck_])
+    assert set(got) == set(compared)
+    for column, (n_compared, disagree, quartiles) in got.items():
+        assert n_compared == compared[column]
+        assert disagree == len(ratios[column])
+        vals = sorted(ratios[column])
+        n = len(vals)
+        for q, v in zip([0.25, 0.5, 0.75], quartiles or []):
+            assert v in vals
+            below = sum(1 for x in vals if x <= v)
+            assert below >= q * n - 0.001 * n - 1
+            assert sum(1 for x in vals if x >= v) >= (1 - q) * n - 0.001 * n - 1
+    assert set(ratios) <= set(got)
