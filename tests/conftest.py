@@ -27,9 +27,11 @@ def data_root():
 
 @pytest.fixture(params=["sf0.01", "odd"])
 def base_dir(request, data_root):
+    """A folder of raw tables: the sf0.01 copy, and the small odd copy (with
+    nulls, repeated rows and repeated keys) when it is present."""
     path = os.path.join(data_root, request.param)
     if not os.path.isdir(path):
-        path = os.path.join(os.path.dirname(data_root.rstrip("/")), request.param)
+        pytest.skip(f"no {request.param} tables under {data_root}")
     return path
 
 
