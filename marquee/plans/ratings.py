@@ -179,11 +179,16 @@ def approx_distinct_raters_per_film(spark: SparkSession, base_dir: str) -> DataF
 
 
 def approx_rating_median_per_film(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Approximate median star value per film, rank error below 1/10000."""
+    """Approximate median star value per film.
+
+    ``percentile_approx`` keeps a bounded quantile sketch per film; accuracy
+    1000 bounds the rank error by 0.1% of the film's votes, a tenth of the 1%
+    allowed, with a sketch ten times smaller than at 10000.
+    """
     r = rated(read_ratings(spark, base_dir))
     return r.groupBy("movieId").agg(
         F.count(F.lit(1)).alias("votes"),
-        F.percentile_approx("rating", 0.5, 10000).alias("median_rating"))
+        F.percentile_approx("rating", 0.5, 1000).alias("median_rating"))
 
 
 # Films above this share of all rating rows are reported as most rated; it
