@@ -167,15 +167,27 @@ def ratings_validation(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- sketches ---------------------------------------------------------------
 
 
+# Size of the distinct-rater sketch: 2^14 buckets, relative standard error
+# about 0.8%, so the 5% bound is about six standard errors away.
+RATERS_SKETCH_LG_K = 14
+
+
 def approx_distinct_raters_per_film(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Estimated distinct raters per film (HyperLogLog++, 1% standard error,
-    exact for small films) with the exact vote count."""
+    """Estimated distinct raters per film with the exact vote count.
+
+    A HyperLogLog sketch per film (``hll_sketch_agg``) merged across tasks:
+    a film with few raters keeps a small exact list of hashed users, and only
+    films with many raters grow to the full sketch, so memory follows the
+    data rather than a fixed size per film.
+    """
     r = read_ratings(spark, base_dir).where(
         F.col("movieId").isNotNull() & F.col("userId").isNotNull()
         & F.col("rating").isNotNull())
-    return r.groupBy("movieId").agg(
-        F.approx_count_distinct("userId", 0.01).cast("double").alias("raters"),
+    counts = r.groupBy("movieId").agg(
+        F.hll_sketch_agg("userId", RATERS_SKETCH_LG_K).alias("sketch"),
         F.count(F.lit(1)).alias("votes"))
+    return counts.select("movieId", F.hll_sketch_estimate("sketch").cast("double").alias("raters"),
+                         "votes")
 
 
 def approx_rating_median_per_film(spark: SparkSession, base_dir: str) -> DataFrame:
