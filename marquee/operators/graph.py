@@ -14,11 +14,13 @@ the diameter:
   smallest of them.
 
 The rounds end when every component is a star around its smallest node.
-Each round is a few hash aggregates and joins keyed by node, with partial
-aggregation, so a node with a huge neighbourhood costs one buffered row per
-task. Each round's edges are checkpointed to the shared checkpoint folder,
-which cuts the lineage and lets a lost executor's work be re-read instead of
-recomputed from the first round.
+Each round is a few hash aggregates and joins keyed by node. The aggregates
+combine before the shuffle, so a node with a huge neighbourhood costs one
+buffered row per task. Their results are checkpointed before the joins: both
+sides of a join are then plain shuffles, and adaptive execution splits the
+partition of a node that most edges meet in. Each round's edges are
+checkpointed too, which cuts the lineage and lets a lost executor's work be
+re-read instead of recomputed from the first round.
 """
 
 from __future__ import annotations
@@ -36,7 +38,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     both = _both_ways(edges)
     low = both.groupBy("a").agg(F.min("b").alias("m"))
-    low = low.select("a", F.least("a", "m").alias("m"))
+    low = low.select("a", F.least("a", "m").alias("m")).checkpoint()
     return (both.join(low, "a").where(F.col("b") > F.col("a"))
             .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
 
@@ -44,7 +46,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     both = _both_ways(edges)
     smaller = both.where(F.col("b") < F.col("a"))
-    low = smaller.groupBy("a").agg(F.min("b").alias("m"))
+    low = smaller.groupBy("a").agg(F.min("b").alias("m")).checkpoint()
     relinked = (smaller.join(low, "a")
                 .select(F.col("b").alias("a"), F.col("m").alias("b")))
     own = low.select("a", F.col("m").alias("b"))
@@ -65,8 +67,17 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return multi == 0
 
 
+def component_edges(edges: DataFrame) -> DataFrame:
+    """Contract undirected edges ``(a, b)`` to one star per component: each
+    node but the smallest of its component is linked to that smallest node."""
+    edges = edges.where(F.col("a") != F.col("b")).select("a", "b").distinct().checkpoint()
+    while not _is_star_forest(edges):
+        edges = _small_star(_large_star(edges)).checkpoint()
+    return edges
+
+
 def connected_components(incidence: DataFrame, nodes: DataFrame, node: str = "node",
-                         group: str = "group", max_rounds: int = 200) -> DataFrame:
+                         group: str = "group") -> DataFrame:
     """Label every node of ``nodes`` with the smallest node of its component.
 
     ``incidence`` holds ``(node, group)`` rows; ``nodes`` holds the node
@@ -74,17 +85,9 @@ def connected_components(incidence: DataFrame, nodes: DataFrame, node: str = "no
     ``(node, component)``.
     """
     checkpoint_root(incidence.sparkSession)
-    inc = incidence.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct()
-    centre = inc.groupBy("g").agg(F.min("n").alias("c"))
-    edges = (inc.join(centre, "g").where(F.col("n") != F.col("c"))
-             .select(F.col("n").alias("a"), F.col("c").alias("b")).distinct()).checkpoint()
-    for _ in range(max_rounds):
-        if _is_star_forest(edges):
-            break
-        edges = _small_star(_large_star(edges)).checkpoint()
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    inc = incidence.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct().checkpoint()
+    centre = inc.groupBy("g").agg(F.min("n").alias("c")).checkpoint()
+    edges = component_edges(inc.join(centre, "g").select(F.col("n").alias("a"), F.col("c").alias("b")))
     all_nodes = nodes.select(F.col(node).alias("a")).distinct()
-    labelled = all_nodes.join(edges, "a", "left").select(
+    return all_nodes.join(edges, "a", "left").select(
         F.col("a").alias(node), F.coalesce(F.col("b"), F.col("a")).alias("component"))
-    return labelled

@@ -9,6 +9,7 @@ from marquee.fields import CREDIT_ROLES
 from marquee.operators.graph import connected_components
 from marquee.plans import films
 from marquee.sources.raw import read_catalog, read_records
+from marquee.sources.storage import materialize
 
 
 def catalog_duplicate_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -23,9 +24,11 @@ def catalog_duplicate_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     incidence = (cat.where(F.col("imdb_id").isNotNull() & (F.col("imdb_id") != "0"))
                  .select(F.col("kaggle_id").alias("node"), F.col("imdb_id").alias("group")))
     labels = connected_components(incidence, per_id.select(F.col("kaggle_id").alias("node")))
-    sized = per_id.join(labels.withColumnRenamed("node", "kaggle_id"), "kaggle_id")
+    sized = materialize(per_id.join(labels.withColumnRenamed("node", "kaggle_id"), "kaggle_id"),
+                        "catalog-clusters")
     clusters = sized.groupBy("component").agg(
         F.sum("id_rows").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("ids"))
+    clusters = materialize(clusters, "catalog-cluster-sizes")
     return (sized.join(clusters, "component")
             .where(F.col("rows") >= 2)
             .select("kaggle_id", F.col("component").alias("cluster_id"), "rows", "ids"))
@@ -43,12 +46,13 @@ def credit_network_components(spark: SparkSession, base_dir: str) -> DataFrame:
     names = F.flatten(F.array(*[F.coalesce(F.col(r), F.array().cast("array<string>"))
                                 for r in CREDIT_ROLES]))
     # Each published row gets an id before its names are exploded; the
-    # checkpoint fixes the ids, so a recomputed task cannot renumber rows.
+    # stored table fixes the ids, so a recomputed task cannot renumber rows.
     numbered = movies.select(F.monotonically_increasing_id().alias("group"),
                              F.array_distinct(names).alias("names"))
     rows = numbered.select("group", F.explode("names").alias("node"))
-    incidence = rows.where(F.col("node").isNotNull()).checkpoint()
-    labels = connected_components(incidence, incidence.select("node"))
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    incidence = materialize(rows.where(F.col("node").isNotNull()), "credits")
+    labels = materialize(connected_components(incidence, incidence.select("node")), "communities")
+    sizes = materialize(labels.groupBy("component").agg(F.count(F.lit(1)).alias("size")),
+                        "community-sizes")
     return (labels.join(sizes, "component")
             .select(F.col("node").alias("name"), "component", "size"))

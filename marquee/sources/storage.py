@@ -8,7 +8,9 @@ machine-local temporary folder.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.marquee.output.dir"
 
@@ -24,11 +26,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     ``spark.checkpoint.dir`` from the configuration when set; else the folder
     given to ``SparkContext.setCheckpointDir`` (Spark checkpoints RDDs into a
     per-application folder below it, but state that must survive a restart,
-    such as stream checkpoints, lives directly under it). When neither is
-    set, a local-mode session gets a fresh temporary folder; on a cluster
-    this raises, because a job that cuts lineage or keeps state needs a
-    folder every executor can reach. The SparkContext is given the folder
-    for its own checkpoints when it has none.
+    such as stream checkpoints, lives directly under it); else a folder in the
+    session's SQL warehouse, which every executor shares as well. The
+    SparkContext is given the folder for its own checkpoints when it has none.
     """
     sc = spark.sparkContext
     conf = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
@@ -39,20 +39,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     elif current.isDefined():
         path = sc._jvm.org.apache.hadoop.fs.Path(current.get())
         root = path.getParent().toString().rstrip("/")
-    elif sc.master.startswith("local"):
-        # A single-machine session (tests, local runs) with no folder named:
-        # its own temporary folder is shared by all of its executor threads.
-        import tempfile
-
-        root = tempfile.mkdtemp(prefix="marquee-checkpoint-")
     else:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     if not current.isDefined():
         sc.setCheckpointDir(root)
     return root
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the shared checkpoint folder and read it back.
+
+    Later steps then start from stored rows: a lost executor costs a re-read,
+    an expensive scan runs once, and the planner knows the table's size.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/marquee-steps/{name}-{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def output_root(spark: SparkSession) -> str:
     """Folder that holds published tables.
 
