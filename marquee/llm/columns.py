@@ -17,6 +17,12 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def shuffled(table: DataFrame) -> DataFrame:
+    """Marks a table that grows with the corpus: joined by sort and merge at any
+    size, so that a join's plan and its cost per row don't change as it grows."""
+    return table.hint("merge")
+
+
 def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 

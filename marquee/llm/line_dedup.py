@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.columns import let, running, text_or_empty
+from marquee.llm.columns import let, running, shuffled, text_or_empty
 from marquee.sources.storage import materialize
 
 #: Shorter lines are headings, list items and the like; they stay.
@@ -103,7 +103,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     close = (halves.join(shared, "half").select("_doc", F.struct(
         "line", F.when(F.col("which") < 2, SECOND).otherwise(FIRST).alias("changed")).alias("x"))
         .groupBy("_doc").agg(F.collect_set("x").alias("close")))
-    picked = docs.join(materialize(close, "close-lines"), "_doc").dropDuplicates(["_doc"]).select(
+    picked = docs.join(shuffled(materialize(close, "close-lines")), "_doc").dropDuplicates(["_doc"]).select(
         "_doc", "doc_id", F.split("text", "\n").alias("lines"), F.explode(F.array_distinct("close.line")).alias("line"), "close")
     variants = materialize(picked.select(
         "_doc", "line", _order(F.col("doc_id"), F.col("line")).alias("at"), F.explode(_neighbourhood(
@@ -138,7 +138,7 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     kept = F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("_repeated", i))
     joined = _with_document(docs).join(
-        line_decisions(docs).withColumnRenamed("repeated", "_repeated"), "_doc", "left").withColumn("_kept", F.when(
+        shuffled(line_decisions(docs).withColumnRenamed("repeated", "_repeated")), "_doc", "left").withColumn("_kept", F.when(
             F.col("_repeated").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
     return (joined.where(F.col("_repeated").isNull() | (F.trim("_kept") != ""))
             .select(*[F.col("_kept").alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns]))

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.columns import row_key
+from marquee.llm.columns import row_key, shuffled
 from marquee.sources.storage import materialize
 
 SPACES = " \t\n\v\f\r"
@@ -135,7 +135,8 @@ def usable_documents(docs: DataFrame, host: str = "source") -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(texts, pa.string()) if n == "text" else batch[n] for n in names], names)
 
-    kept = docs.withColumn("_row", row_key()).join(verdicts.withColumnRenamed("removed", "_removed"), "_row")
+    kept = docs.withColumn("_row", row_key()).join(
+        shuffled(verdicts.withColumnRenamed("removed", "_removed")), "_row")
     return kept.select(*names, "_removed").mapInArrow(strip, docs.schema)
 
 

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.llm.columns import shuffled
 from marquee.operators.graph import component_edges
 from marquee.sources.storage import materialize
 
@@ -189,7 +190,7 @@ def one_per_group(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_B
     """
     kept = near_duplicates(docs, shingle, max_bits).where(F.col("doc_id") == F.col("component_id"))
     kept = materialize(kept.select("doc_id").distinct(), "group-heads")
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    named = docs.join(shuffled(kept), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return named.unionByName(docs.where(F.col("doc_id").isNull()))
 
 
