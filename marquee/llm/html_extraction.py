@@ -114,7 +114,7 @@ def blocks_of(html: str) -> list[Block]:
 def label_costs(block: Block) -> tuple[float, float]:
     """Cost of calling a block boilerplate, and of calling it content."""
     words = block.text.count(" ") + 1
-    score = min(words, 40) / 20 - 0.5 - 3 * min(1.0, block.linked / len(block.text))
+    score = min(words, 40) / 10 - 0.5 - 3 * min(1.0, block.linked / len(block.text))
     score += (5 if block.article else 0) - (8 if block.around else 0)
     return max(0.0, min(score, SURE)), max(0.0, min(-score, SURE))
 
