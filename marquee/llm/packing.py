@@ -13,7 +13,9 @@ pieces of each length and deals them to the planned places.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +30,13 @@ SEPARATOR = 0
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 #: How byte-level BPE cuts a text before merging; no token spans two of these pieces.
-SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Bytes of word ids that a task remembers before it starts afresh.
-REMEMBERED = 64 << 20
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"
+#: Bytes of word ids that a worker remembers before it starts afresh.
+REMEMBERED = 96 << 20
 
 
-class _Encoder:
-    """Token ids of texts, with the ids of frequent words remembered."""
+class _Encoder(dict):
+    """Token ids by word, as little-endian unsigned 32-bit numbers; made when first asked for."""
 
     def __init__(self, path: str):
         import regex
@@ -43,20 +45,24 @@ class _Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.words = regex.compile(SPLIT).findall
-        self.known: dict[str, bytes] = {}
         self.held = 0
 
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        self.held += len(ids) + 4 * len(word) + 100
+        return ids
+
     def encode(self, text: str) -> bytes:
-        """Little-endian unsigned 32-bit ids."""
         if self.held > REMEMBERED:
-            self.known.clear()
+            self.clear()
             self.held = 0
-        words, known = self.words(text), self.known
-        missing = list({w for w in words if w not in known})
-        for word, found in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)):
-            known[word] = np.array(found.ids, "<u4").tobytes()
-            self.held += len(known[word]) + 4 * len(word) + 100
-        return b"".join(map(known.__getitem__, words))
+        return b"".join(map(self.__getitem__, self.words(text)))
+
+
+@cache
+def _encoder(path: str) -> _Encoder:
+    """One encoder per worker process, which serves many tasks."""
+    return _Encoder(path)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, window: int = WINDOW) -> DataFrame:
@@ -67,7 +73,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, window: int = WINDOW) -> DataF
     leaves the separator alone. Other columns of ``docs`` are not kept.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = _Encoder(tokenizer), np.array([SEPARATOR], "<u4").tobytes()
+        encoder, end = _encoder(tokenizer), np.array([SEPARATOR], "<u4").tobytes()
         for batch in batches:
             rows: list[list] = [[], [], [], [], []]
             held = 0
