@@ -67,18 +67,14 @@ def extract_money_text(text: Column) -> Column:
 def money_value(amount: Column) -> Column:
     """Dollar value of an amount found by ``extract_money_text``.
 
-    Worded: drop ``$``, white space and letters, then scale by 10^6 or 10^9 in
-    double precision. Grouped: drop ``$``, commas (and the white space after
-    ``$``) and read the rest, so one dot is a decimal point and two dots give
-    NULL.
+    One match takes the amount apart into its number and the first letter of
+    its scale. Commas group digits; a number with two dots can't be read and
+    gives NULL.
     """
-    number = try_cast(F.regexp_replace(amount, F.lit(r"(?U)[$\s]|[a-zA-Z]"), F.lit("")),
-                        "double")
-    grouped = try_cast(F.regexp_replace(amount, F.lit(r"(?U)[$,\s]"), F.lit("")),
-                         "double")
-    return (F.when(amount.rlike(r"(?iU)^\$\s*\d+\.?\d*\s*milli?on"), number * F.lit(1e6))
-            .when(amount.rlike(r"(?iU)^\$\s*\d+\.?\d*\s*billi?on"), number * F.lit(1e9))
-            .when(amount.rlike(f"(?iU)^{MONEY_GROUPED}"), grouped))
+    parts = r"(?iU)^\$\s*([\d.,]+)\s*([mb]?)"
+    number = try_cast(F.replace(F.regexp_extract(amount, parts, 1), F.lit(","), F.lit("")), "double")
+    scale = F.create_map(F.lit("m"), F.lit(1e6), F.lit("b"), F.lit(1e9))
+    return number * F.coalesce(scale[F.lower(F.regexp_extract(amount, parts, 2))], F.lit(1.0))
 
 
 def parse_money(text: Column, strip_citation_marks: bool = False) -> Column:

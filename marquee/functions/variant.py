@@ -12,8 +12,21 @@ from pyspark.sql import functions as F
 
 
 def parse_object(payload: Column) -> Column:
-    """JSON object text -> ``MAP<STRING,VARIANT>``; NULL when not a JSON object."""
-    return F.from_json(payload, "map<string,variant>")
+    """JSON object text -> ``MAP<STRING,VARIANT>``; NULL when not a JSON object.
+
+    Parsed inside an array, where text after the object is an error and not
+    ignored. Of a repeated key the last value counts.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<map<string,variant>>", strict)
+
+    def last_values(record: Column) -> Column:
+        keys = F.map_keys(record)
+        last = F.filter(F.map_entries(record), lambda e, i: ~F.array_contains(
+            F.slice(keys, i + 2, F.size(keys)), e["key"]))
+        return F.when(F.size(F.array_distinct(keys)) == F.size(keys), record).otherwise(F.map_from_entries(last))
+
+    return F.transform(F.array(parsed), lambda found: F.when(F.size(found) == 1, last_values(found[0])))[0]
 
 
 def kind(v: Column) -> Column:

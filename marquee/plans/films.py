@@ -194,9 +194,9 @@ def clean_records(records: DataFrame) -> DataFrame:
 # --- catalog ----------------------------------------------------------------
 
 # A decimal number as text, exponent form allowed.
-DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Catalog columns read as numbers or dates, with the rule for each.
 CATALOG_NUMERIC = ["budget", "revenue", "runtime", "popularity", "vote_average"]
@@ -362,7 +362,7 @@ def with_star_counts(movies: DataFrame, ratings: DataFrame, key: str = "kaggle_i
 # DuckDB statements over the raw ``film_catalog`` / ``film_ratings`` tables
 # that state what the catalog jobs return; the tests compare both.
 
-_DEC = DECIMAL_TEXT.strip("^$")
+_DEC = DECIMAL_TEXT.removeprefix("^").removesuffix(r"\z")
 
 
 def _sql_decimal(c: str) -> str:

@@ -108,7 +108,7 @@ def ingest_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Catalog as text, with ``line_ok`` flagging intact lines."""
     cat = read_catalog(spark, base_dir)
     ok = (F.coalesce(F.col("adult").isin("True", "False"), F.lit(False))
-          & F.coalesce(F.col("id").rlike("^[0-9]+$"), F.lit(False)))
+          & F.coalesce(F.col("id").rlike(r"^[0-9]+\z"), F.lit(False)))
     return cat.withColumn("line_ok", ok)
 
 
@@ -184,16 +184,16 @@ def load_movies_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Read the three raw sources, reconcile films and replace table ``movies``.
 
     Side outputs: ``catalog_adult_rejects`` (adult flag neither True nor
-    False) and ``catalog_cast_failures`` are published beside it. Ratings are
-    read and typed; the rating table itself is ``movies_with_ratings``.
+    False) and ``catalog_cast_failures`` are published beside it. All
+    ratings are read and typed; ``ratings_audit`` says how many values could
+    be. The rating table itself is ``movies_with_ratings``.
     The returned DataFrame reads the table just published.
     """
     root = output_root(spark)
     publish_catalog_audits(spark, read_catalog(spark, base_dir))
-    # Ratings are read with their fixed schema and typed (analysing the plan
-    # reads the table's schema, so a table without the rating columns fails
-    # here, before anything is published); they are not published here.
-    ingest_ratings(spark, base_dir).schema
+    typed = ingest_ratings(spark, base_dir)
+    publish_table(typed.agg(F.count(F.lit(1)).alias("rows"), *[F.count(c).alias(f"{c}_read") for c in typed.columns]),
+                  root, "ratings_audit")
     records, catalog = _typed_inputs(spark, base_dir)
     path = publish_table(films.reconcile(records, catalog), root, "movies")
     return spark.read.parquet(path)

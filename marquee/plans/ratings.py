@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marquee.fields import STAR_COLUMNS, STAR_VALUES
 from marquee.functions.clock import utc_wall_clock
+from marquee.operators.relational import join_null_safe
 from marquee.operators.table import count_by, pivot_counts
 from marquee.plans import films
 from marquee.sources.raw import read_catalog, read_ratings
@@ -83,13 +84,16 @@ def user_activity_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def monthly_rating_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per UTC calendar month: votes, active users, films rated, mean stars."""
-    r = read_ratings(spark, base_dir)
-    month = F.trunc(utc_day(F.col("timestamp")), "month")
-    return r.groupBy(month.alias("month")).agg(
-        F.count("rating").alias("votes"),
-        F.count_distinct("userId").alias("users"),
-        F.count_distinct("movieId").alias("films"),
-        F.avg("rating").alias("mean_rating"))
+    r = read_ratings(spark, base_dir).withColumn("month", F.trunc(utc_day(F.col("timestamp")), "month"))
+    # Distinct users and films are counted apart: two distinct counts in one
+    # aggregate would copy every row of the log.
+    users = r.groupBy("month", "userId").agg(F.count("rating").alias("votes"), F.sum("rating").alias("stars"))
+    users = users.groupBy("month").agg(F.sum("votes").cast("bigint").alias("votes"), F.count("userId").alias("users"),
+                                       F.sum("stars").alias("stars"))
+    films = r.groupBy("month", "movieId").agg(F.lit(1)).groupBy("month").agg(F.count("movieId").alias("films"))
+    return join_null_safe(users, films, "month").select(
+        "month", "votes", "users", "films",
+        F.when(F.col("votes") > 0, F.col("stars") / F.col("votes")).alias("mean_rating"))
 
 
 def latest_rating_per_user_film(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -42,56 +42,48 @@ def read_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("rating").cast("double"), F.col("timestamp").cast("bigint"))
 
 
+def _numbered(rows: DataFrame, *order: str) -> DataFrame:
+    """``rec_ord, payload`` with numbers that rise in the given order."""
+    return rows.orderBy(*order).select(F.monotonically_increasing_id().alias("rec_ord"), "payload")
+
+
 def read_records_json_lines(spark: SparkSession, path: str) -> DataFrame:
     """Records from JSON Lines files, one object per line.
 
-    ``rec_ord`` increases with the position in the input: files are split by
-    Spark, and ``monotonically_increasing_id`` orders rows by split, then by
-    line within the split.
+    ``rec_ord`` rises with the file's path, then with the line.
     """
-    df = spark.read.text(path)
-    return df.select(
-        F.monotonically_increasing_id().alias("rec_ord"),
-        F.col("value").alias("payload"))
+    rows = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"), F.col("value").alias("payload"))
+    return _numbered(rows, "file", "block", "line")
 
 
 def read_records_json_array(spark: SparkSession, path: str) -> DataFrame:
     """Records from files each holding one JSON array of objects.
 
-    Such a file cannot be split, so each file is one task; the records are
-    spread out again right after the read. ``rec_ord`` orders by file path,
-    then by position in the array. The file ordinals come from the file
-    listing, whose size is the number of files, so that small table is
-    broadcast.
+    Such a file cannot be split, so each file is one task; the sort spreads
+    the records out again. ``rec_ord`` rises with the file's path, then with
+    the position in the array.
     """
-    raw = spark.read.text(path, wholetext=True)
-    files = sorted(raw.inputFiles())
-    ordinals = spark.createDataFrame(
-        [(f, i) for i, f in enumerate(files)], "file STRING, file_no BIGINT")
-    items = raw.select(
-        F.input_file_name().alias("file"),
+    rows = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file"),
         F.posexplode(F.from_json("value", "array<string>")).alias("pos", "payload"))
-    ranked = items.join(F.broadcast(ordinals), "file").select(
-        (F.col("file_no") * F.lit(1 << 32) + F.col("pos")).alias("rec_ord"), "payload")
-    return ranked.repartition(spark.sparkContext.defaultParallelism)
+    return _numbered(rows, "file", "pos")
 
 
-def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Catalog from a headed CSV, every column as text, no type inference.
+def _headed_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV with a header, every column as text; quoted cells may hold line
+    breaks and doubled quotes, and an empty cell is null."""
+    return (spark.read.option("header", True).option("multiLine", True).option("quote", '"')
+            .option("escape", '"').csv(path))
 
-    Quoted cells may hold line breaks and doubled quotes; an empty cell is null.
-    """
-    reader = (spark.read
-              .option("header", True)
-              .option("multiLine", True)
-              .option("quote", '"')
-              .option("escape", '"')
-              .option("inferSchema", False)
-              .option("mode", "PERMISSIVE"))
-    schema = ", ".join(f"`{c}` STRING" for c in CATALOG_COLUMNS)
-    return reader.schema(schema).csv(path)
+
+def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Catalog from a headed CSV, columns matched by name, every cell as text."""
+    return _headed_csv(spark, path).select(*CATALOG_COLUMNS)
 
 
 def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Ratings from a headed CSV with a fixed schema; splittable at any size."""
-    return spark.read.option("header", True).schema(RATINGS_SCHEMA).csv(path)
+    """Ratings from a headed CSV, columns matched by name; splittable at any size."""
+    rows = spark.read.option("header", True).csv(path)
+    return rows.select(*[F.col(c).try_cast(t).alias(c) for c, t in (x.split() for x in RATINGS_SCHEMA.split(", "))])

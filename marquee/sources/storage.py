@@ -17,7 +17,7 @@ OUTPUT_DIR_CONF = "spark.marquee.output.dir"
 # Layout version of kept job state (stream checkpoints, incremental tables).
 # A change to a job's state schema takes a new version, so a restart never
 # resumes from state written by an incompatible release.
-STATE_VERSION = "v1"
+STATE_VERSION = "v2"
 
 
 def checkpoint_root(spark: SparkSession) -> str:

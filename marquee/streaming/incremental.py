@@ -26,7 +26,7 @@ from marquee.operators.relational import keep_first
 from marquee.plans import films
 from marquee.sources.raw import read_catalog, read_records
 from marquee.sources.sinks import _read_text, _write_text, publish_table, read_published
-from marquee.sources.storage import state_dir
+from marquee.streaming.arrivals import arrived
 
 FIRSTS_SCHEMA = "imdb_id STRING, rec_ord BIGINT, payload STRING, group_size BIGINT"
 
@@ -134,11 +134,24 @@ def apply_batch(spark: SparkSession, state: str, batch_id: int,
     return read_published(spark, state, "movies")
 
 
+def _rows_of(spark: SparkSession, files: list[str], table: DataFrame) -> DataFrame:
+    """The rows of ``table`` that lie in ``files``."""
+    return spark.read.schema(table.schema).parquet(*files) if files else table.limit(0)
+
+
 def upsert_movies_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Bring the movies table kept for ``base_dir`` up to date with its raw
-    tables, received as one batch; rerunning changes nothing."""
-    state = state_dir(spark, "movies_incremental", base_dir.rstrip("/"))
-    records = read_records(spark, base_dir)
-    catalog = read_catalog(spark, base_dir)
+    """Bring the movies table kept for ``base_dir`` up to date with its raw tables.
+
+    Files that came in since the last run are merged as one batch; without new
+    files nothing changes. A replaced file makes the table start over.
+    """
+    sources = [f"{base_dir.rstrip('/')}/{name}.parquet" for name in ("film_records", "film_catalog")]
+    state, batches = arrived(spark, "movies_incremental", sources)
+    records, catalog = read_records(spark, base_dir), read_catalog(spark, base_dir)
     done = last_batch(spark, state)
-    return apply_batch(spark, state, max(done, 0), records, catalog)
+    for batch, files in sorted(batches.items()):
+        if batch > done:
+            own = {name: [f for f in files if f"/{name}.parquet" in f] for name in ("film_records", "film_catalog")}
+            apply_batch(spark, state, batch, _rows_of(spark, own["film_records"], records),
+                        _rows_of(spark, own["film_catalog"], catalog))
+    return read_published(spark, state, "movies")

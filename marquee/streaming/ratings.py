@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from marquee.fields import STAR_COLUMNS, STAR_VALUES
 from marquee.plans.ratings import utc_day
 from marquee.sources.raw import RATINGS_SCHEMA
-from marquee.sources.storage import state_dir
+from marquee.streaming.arrivals import arrived
 from marquee.streaming.sink import BatchTable, file_stream, latest_per_key
 
 
@@ -60,65 +60,44 @@ def stream_rating_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-film vote counts for every star value, maintained from the rating
     log read as a stream."""
     source = f"{base_dir.rstrip('/')}/film_ratings.parquet"
-    return run_rating_histogram(spark, source, state_dir(spark, "rating_histogram", source))
+    return run_rating_histogram(spark, source, arrived(spark, "rating_histogram", [source])[0])
 
 
-DAILY_PARTS_SCHEMA = "day DATE, rows BIGINT, votes BIGINT, stars DOUBLE"
-DAILY_USERS_SCHEMA = "day DATE, userId BIGINT"
+DAILY_SCHEMA = "day DATE, userId BIGINT, rows BIGINT, votes BIGINT, stars DOUBLE"
 
 
 def _daily_parts(batch: DataFrame) -> DataFrame:
-    return batch.groupBy(utc_day(F.col("timestamp")).alias("day")).agg(
+    return batch.groupBy(utc_day(F.col("timestamp")).alias("day"), "userId").agg(
         F.count(F.lit(1)).alias("rows"), F.count("rating").alias("votes"),
         F.sum("rating").alias("stars"))
 
 
-def _daily_users(batch: DataFrame) -> DataFrame:
-    return (batch.where(F.col("userId").isNotNull())
-            .select(utc_day(F.col("timestamp")).alias("day"), "userId").distinct())
-
-
 def _sum_parts(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("day").agg(
+    return rows.groupBy("day", "userId").agg(
         F.sum("rows").cast("bigint").alias("rows"), F.sum("votes").cast("bigint").alias("votes"),
         F.sum("stars").alias("stars"))
 
 
-def _distinct_users(rows: DataFrame) -> DataFrame:
-    return rows.select("day", "userId").distinct()
-
-
 def run_daily_rating_counts(spark: SparkSession, source: str, state: str,
                             files_per_batch: int | None = None) -> DataFrame:
     """Process new rating files into per-day counts kept under ``state``.
 
-    Each micro-batch stores its partial day counts and its distinct
-    (day, user) pairs; the table adds the partials and counts distinct users
-    over all batches, so a row arriving weeks late updates its own day.
+    Each micro-batch stores one row per day and user; the table adds them up,
+    so a row arriving weeks late updates its own day.
     """
+    parts = BatchTable(f"{state}/parts", DAILY_SCHEMA, _sum_parts)
     stream = ratings_stream(spark, source, files_per_batch)
-    parts = BatchTable(f"{state}/parts", DAILY_PARTS_SCHEMA, _sum_parts)
-    users = BatchTable(f"{state}/users", DAILY_USERS_SCHEMA, _distinct_users)
-    write_parts, write_users = parts.writer(_daily_parts), users.writer(_daily_users)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            write_parts(batch, batch_id)
-            write_users(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    _run(stream.writeStream.foreachBatch(write), state)
-    day_users = users.read(spark).groupBy("day").agg(F.count_distinct("userId").alias("users"))
-    return (parts.read(spark).join(day_users, "day", "left")
-            .select("day", "rows", "votes",
-                    F.coalesce(F.col("users"), F.lit(0)).alias("users"),
-                    F.when(F.col("votes") > 0, F.col("stars") / F.col("votes")).alias("mean_rating")))
+    _run(stream.writeStream.foreachBatch(parts.writer(_daily_parts)), state)
+    per_user = _sum_parts(parts.read(spark))  # one row per day and user
+    days = per_user.groupBy("day").agg(
+        F.sum("rows").cast("bigint").alias("rows"), F.sum("votes").cast("bigint").alias("votes"),
+        F.count("userId").alias("users"), F.sum("stars").alias("stars"))
+    return days.select("day", "rows", "votes", "users",
+                       F.when(F.col("votes") > 0, F.col("stars") / F.col("votes")).alias("mean_rating"))
 
 
 def stream_daily_rating_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ratings per UTC day of event time, maintained from the rating log read
     as a stream, late rows included."""
     source = f"{base_dir.rstrip('/')}/film_ratings.parquet"
-    return run_daily_rating_counts(spark, source, state_dir(spark, "daily_rating_counts", source))
+    return run_daily_rating_counts(spark, source, arrived(spark, "daily_rating_counts", [source])[0])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators.records import film_records, parse_records, with_film_id
 from marquee.sources.raw import RECORDS_SCHEMA
-from marquee.sources.storage import state_dir
+from marquee.streaming.arrivals import arrived
 from marquee.streaming.sink import BatchTable, file_stream, latest_per_key
 
 DEDUP_SCHEMA = "imdb_id STRING, rec_ord BIGINT, group_size BIGINT"
@@ -39,4 +39,4 @@ def run_record_dedup(spark: SparkSession, source: str, state: str,
 def stream_record_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """First record per film id, maintained from the records read as a stream."""
     source = f"{base_dir.rstrip('/')}/film_records.parquet"
-    return run_record_dedup(spark, source, state_dir(spark, "record_dedup", source))
+    return run_record_dedup(spark, source, arrived(spark, "record_dedup", [source])[0])

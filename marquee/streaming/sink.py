@@ -19,6 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: Input that one micro-batch takes in, so that a long backlog is worked off in steps.
+BYTES_PER_BATCH = 256 << 30
+
+
 def file_stream(spark: SparkSession, path: str, schema: str,
                 files_per_batch: int | None = None) -> DataFrame:
     """Parquet files arriving at ``path`` as a stream.
@@ -32,6 +36,8 @@ def file_stream(spark: SparkSession, path: str, schema: str,
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
     if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
         reader = reader.option("pathGlobFilter", hpath.getName())
         return reader.parquet(hpath.getParent().toString())

@@ -1,7 +1,9 @@
 """Streaming and incremental jobs: results after several arrivals and a
 restart equal the batch jobs over everything, with nothing counted twice."""
 
+import glob
 import os
+import shutil
 
 import pyarrow.parquet as pq
 from pyspark.sql import Window
@@ -10,8 +12,9 @@ from pyspark.sql import functions as F
 from marquee.fields import STAR_COLUMNS
 from marquee.plans import films, jobs, ratings
 from marquee.sources.raw import read_catalog, read_records
-from marquee.streaming.incremental import apply_batch
-from marquee.streaming.ratings import run_daily_rating_counts, run_rating_histogram
+from marquee.streaming.incremental import apply_batch, upsert_movies_incremental
+from marquee.streaming.ratings import (run_daily_rating_counts, run_rating_histogram,
+                                       stream_daily_rating_counts)
 from marquee.streaming.records import run_record_dedup
 
 
@@ -153,3 +156,30 @@ def test_stream_tables_read_from_snapshots(spark, base_dir, scratch, monkeypatch
         F.count(F.lit(1)).alias("rows"), F.count("rating").alias("votes"),
         F.count_distinct("userId").alias("users"))
     assert sorted(tuple(x[:4]) for x in daily.collect()) == sorted(tuple(x) for x in expect.collect())
+
+
+def _texts(df):
+    return sorted(map(str, df.collect()))
+
+
+def test_registered_jobs_follow_new_and_replaced_files(spark, data_root, scratch):
+    source = os.path.join(data_root, "sf0.001")
+    for name in ("film_records", "film_catalog", "film_ratings"):
+        spark.read.parquet(f"{source}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    half = f"{scratch}/half"
+    parts = {name: sorted(glob.glob(f"{scratch}/{name}.parquet/part-*.parquet"))
+             for name in ("film_records", "film_catalog", "film_ratings")}
+    for name in parts:
+        os.makedirs(f"{half}/{name}.parquet")
+
+    def put(which, at):
+        for name, files in parts.items():
+            shutil.copy(files[which], f"{half}/{name}.parquet/{at}.parquet")
+
+    for which, at in ((0, "a"), (1, "b"), (1, "b"), (2, "a")):  # first, new, touched, replaced
+        put(which, at)
+        movies = _texts(upsert_movies_incremental(spark, half))
+        assert movies == _texts(jobs.reconcile_movies(spark, half))
+        assert movies == _texts(upsert_movies_incremental(spark, half))
+        counts = stream_daily_rating_counts(spark, half).agg(F.sum("rows")).first()[0]
+        assert counts == spark.read.parquet(f"{half}/film_ratings.parquet").count()
