@@ -82,6 +82,16 @@ def user_activity_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         rated_at(F.max("timestamp")).alias("last_at"))
 
 
+def rating_counts_by_user_and_star(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per user: votes at every star value and the share at either end of the
+    scale, to spot bulk accounts that rate only 5.0 or 0.5."""
+    rated = read_ratings(spark, base_dir).where(F.col("userId").isNotNull() & F.col("rating").isNotNull())
+    names = {v: f"rating_{v}".replace(".", "_") for v in STAR_VALUES}
+    counts = rated.groupBy("userId").agg(
+        *[F.count_if(F.col("rating") == v).alias(name) for v, name in names.items()], F.count("rating").alias("votes"))
+    return counts.withColumn("extreme_share", (F.col(names[0.5]) + F.col(names[5.0])) / F.col("votes"))
+
+
 def monthly_rating_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per UTC calendar month: votes, active users, films rated, mean stars."""
     r = read_ratings(spark, base_dir).withColumn("month", F.trunc(utc_day(F.col("timestamp")), "month"))
