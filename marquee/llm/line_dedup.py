@@ -92,7 +92,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     docs = _with_document(docs.select("doc_id", "text"))
     lines = materialize(_lines(docs), "lines")
     firsts = materialize(lines.groupBy("whole").agg(F.min("at").alias("first")), "first-lines")
-    lines = materialize(lines.join(firsts, "whole"), "ordered-lines")
+    lines = materialize(lines.join(shuffled(firsts), "whole"), "ordered-lines")
     copies = lines.where(F.col("at") > F.col("first")).select("_doc", "line")
 
     originals = lines.where(F.col("at") == F.col("first"))
@@ -100,7 +100,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     shared = materialize(halves.groupBy("half").agg(F.min("whole").alias("a"), F.max("whole").alias("b"))
                          .where(F.col("a") != F.col("b")).select("half"), "shared-halves")
     # A shared first half leaves the change to the second, and the other way round.
-    close = (halves.join(shared, "half").select("_doc", F.struct(
+    close = (halves.join(shuffled(shared), "half").select("_doc", F.struct(
         "line", F.when(F.col("which") < 2, SECOND).otherwise(FIRST).alias("changed")).alias("x"))
         .groupBy("_doc").agg(F.collect_set("x").alias("close")))
     picked = docs.join(shuffled(materialize(close, "close-lines")), "_doc").dropDuplicates(["_doc"]).select(
@@ -116,10 +116,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     whole = variants.where("hole < 0").select("variant", F.col("at").alias("first"), F.lit(-1).alias("hole"))
     shorter = variants.where("hole >= 0").groupBy("variant").agg(F.min("at").alias("first"))
     by_place = materialize(replaced.where(F.col("first") < F.col("last")).select("variant", "hole", "first"), "replaced-words")
-    near = (variants.join(by_place, ["variant", "hole"]).where(F.col("at") > F.col("first"))
-            .unionByName(variants.where("hole >= 0").join(materialize(whole.drop("hole"), "whole-lines"), "variant")
+    near = (variants.join(shuffled(by_place), ["variant", "hole"]).where(F.col("at") > F.col("first"))
+            .unionByName(variants.where("hole >= 0").join(shuffled(materialize(whole.drop("hole"), "whole-lines")), "variant")
                          .where(F.col("at") > F.col("first")))
-            .unionByName(variants.where("hole < 0").join(materialize(shorter, "shortened-lines"), "variant")
+            .unionByName(variants.where("hole < 0").join(shuffled(materialize(shorter, "shortened-lines")), "variant")
                          .where(F.col("at") > F.col("first")), allowMissingColumns=True))
     return copies.unionByName(near.select("_doc", "line")).distinct()
 
