@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 
-def _make_literal_names(shape: str):
+def _make_literal_names(shape: str, gaps: bool = False):
     # Built inside a function so that the UDF ships by value to the Python
     # workers and needs nothing but the standard library there.
     want = list if shape == "list" else dict
@@ -34,8 +34,9 @@ def _make_literal_names(shape: str):
         if not isinstance(value, want):
             return None
         items = value if isinstance(value, list) else [value]
-        return [item["name"] for item in items
-                if isinstance(item, dict) and isinstance(item.get("name"), str)]
+        names = [item["name"] if isinstance(item, dict) and isinstance(item.get("name"), str) else None
+                 for item in items]
+        return names if gaps else [name for name in names if name is not None]
 
     @F.pandas_udf(ArrayType(StringType()))
     def literal_names_udf(texts: pd.Series) -> pd.Series:
@@ -58,6 +59,7 @@ def _make_normalized_title():
 
 
 _literal_names = {"list": _make_literal_names("list"), "dict": _make_literal_names("dict")}
+_placed_names = _make_literal_names("list", gaps=True)
 _normalized_title = _make_normalized_title()
 
 
@@ -71,6 +73,11 @@ def literal_names(text: Column, shape: str = "list") -> Column:
     return _literal_names[shape](text)
 
 
+def placed_names(text: Column) -> Column:
+    """Like ``literal_names`` of a list, but an item without a name keeps its place as NULL."""
+    return _placed_names(text)
+
+
 def normalized_title(text: Column) -> Column:
     """Title key for matching: Unicode NFC, white space trimmed and collapsed
     to single spaces, then case-folded."""

@@ -11,14 +11,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def parse_object(payload: Column) -> Column:
+def parse_object(payload: Column, values: str = "variant") -> Column:
     """JSON object text -> ``MAP<STRING,VARIANT>``; NULL when not a JSON object.
 
+    With ``values="string"``, strings stay as they are and other values become
+    compact JSON text, their keys in the order of the payload.
+
     Parsed inside an array, where text after the object is an error and not
     ignored. Of a repeated key the last value counts.
     """
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    parsed = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<map<string,variant>>", strict)
+    parsed = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), f"array<map<string,{values}>>", strict)
 
     def last_values(record: Column) -> Column:
         keys = F.map_keys(record)

@@ -156,7 +156,8 @@ def fold_alt_titles(df: DataFrame, rec: str = "rec", keys=ALT_TITLE_KEYS) -> Dat
 
 def explode_keys(df: DataFrame, rec: str = "rec") -> DataFrame:
     """Long form: one row per key with its position, JSON kind and value text."""
-    return (df.select("rec_ord", F.posexplode(F.col(rec)).alias("pos", "key", "v"))
+    texts = F.map_values(parse_object(F.col("payload"), "string"))
+    return (df.select("rec_ord", texts.alias("texts"), F.posexplode(F.col(rec)).alias("pos", "key", "v"))
               .select("rec_ord", "key", F.col("pos").cast("int").alias("pos"),
                       kind(F.col("v")).alias("kind"),
-                      display_text(F.col("v")).alias("value")))
+                      F.get("texts", F.col("pos")).alias("value")))

@@ -48,6 +48,7 @@ from marquee.operators.table import (
     select_output,
 )
 from marquee.operators.relational import fill_zero_from, join_null_safe, not_true
+from marquee.sources.storage import materialize
 
 # --- scraped records --------------------------------------------------------
 
@@ -75,12 +76,12 @@ def first_per_film(records: DataFrame) -> DataFrame:
     ``imdb_id, rec_ord, payload, rec, group_size``.
 
     The kept record numbers are joined back to the raw records on
-    ``rec_ord`` (unique, so the join has no hot key) and only the kept
-    payloads are parsed again.
+    ``rec_ord`` (unique, so the join has no hot key) and stored: whatever is
+    derived from them reads only the kept payloads.
     """
     ids = first_ids(eligible_records(records))
     kept = records.select("rec_ord", "payload").join(ids, "rec_ord")
-    return parse_records(kept).select("imdb_id", "rec_ord", "payload", "rec", "group_size")
+    return parse_records(materialize(kept, "first-records")).select("imdb_id", "rec_ord", "payload", "rec", "group_size")
 
 
 def _gateway_key() -> int:

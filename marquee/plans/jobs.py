@@ -19,9 +19,16 @@ from marquee.operators.records import (
 )
 from marquee.operators.table import epoch_to_timestamp
 from marquee.plans import films
-from marquee.sources.raw import read_catalog, read_ratings, read_records
+from marquee.sources.raw import (
+    read_catalog,
+    read_catalog_csv,
+    read_ratings,
+    read_ratings_csv,
+    read_records,
+    read_records_json_array,
+)
 from marquee.sources.sinks import publish_table
-from marquee.sources.storage import output_root
+from marquee.sources.storage import materialize, output_root
 
 # --- records ----------------------------------------------------------------
 
@@ -189,14 +196,31 @@ def load_movies_table(spark: SparkSession, base_dir: str) -> DataFrame:
     be. The rating table itself is ``movies_with_ratings``.
     The returned DataFrame reads the table just published.
     """
+    return publish_movies(read_records(spark, base_dir), read_catalog(spark, base_dir), read_ratings(spark, base_dir))
+
+
+def publish_movies(records: DataFrame, catalog: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Replace table ``movies`` and its audits from the three raw sources; returns the new table."""
+    spark = records.sparkSession
     root = output_root(spark)
-    publish_catalog_audits(spark, read_catalog(spark, base_dir))
-    typed = ingest_ratings(spark, base_dir)
+    publish_catalog_audits(spark, catalog)
+    typed = epoch_to_timestamp(ratings, "timestamp", "rated_at").select("userId", "movieId", "rating", "rated_at")
     publish_table(typed.agg(F.count(F.lit(1)).alias("rows"), *[F.count(c).alias(f"{c}_read") for c in typed.columns]),
                   root, "ratings_audit")
-    records, catalog = _typed_inputs(spark, base_dir)
-    path = publish_table(films.reconcile(records, catalog), root, "movies")
-    return spark.read.parquet(path)
+    movies = films.reconcile(films.clean_records(records), films.clean_catalog_rows(catalog))
+    return spark.read.parquet(publish_table(movies, root, "movies"))
+
+
+def load_movies_from_files(spark: SparkSession, records: str, catalog: str, ratings: str) -> DataFrame:
+    """``load_movies_table`` from the original files: paths of JSON arrays of
+    records and of headed CSV files of catalog and ratings.
+
+    The parsed files are stored first: record numbers must not change between
+    reads, and JSON arrays and multi-line CSV can't be split by later steps.
+    """
+    return publish_movies(materialize(read_records_json_array(spark, records), "file-records"),
+                          materialize(read_catalog_csv(spark, catalog), "file-catalog"),
+                          read_ratings_csv(spark, ratings))
 
 
 def movies_with_ratings(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ value) pair, which spreads a hot group over many reducers.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.fields import STAR_COLUMNS, STAR_VALUES
@@ -17,9 +17,9 @@ from marquee.functions.clock import utc_wall_clock
 from marquee.operators.relational import join_null_safe
 from marquee.operators.table import count_by, pivot_counts
 from marquee.plans import films
-from marquee.sources.raw import read_catalog, read_ratings
+from marquee.sources.raw import load_table, read_catalog, read_ratings
 from marquee.sources.sinks import publish_table
-from marquee.sources.storage import output_root
+from marquee.sources.storage import materialize, output_root
 
 
 def rated_at(seconds: Column) -> Column:
@@ -130,6 +130,31 @@ def latest_rating_per_user_film(spark: SparkSession, base_dir: str) -> DataFrame
                          rated_at(F.col("timestamp")).alias("rated_at"), "votes")
 
 
+def rating_arrival_lateness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day, how many ratings came in after a rating given later, and by how
+    much: how long a stream must wait for them.
+
+    The latest rating time so far is a running maximum over all arrivals. It is
+    taken over the seconds of each day of arrival, and once over the days.
+    """
+    log = load_table(spark, base_dir, "rating_arrivals").select("received_at", "timestamp")
+    seconds = materialize(log.groupBy("received_at").agg(F.max("timestamp").alias("newest"))
+                          .withColumn("received_on", F.floor(F.col("received_at") / 86400)), "arrival-seconds")
+
+    def newest_before(window) -> Column:
+        return F.max("newest").over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    days = seconds.groupBy("received_on").agg(F.max("newest").alias("newest")).select(
+        "received_on", newest_before(Window.orderBy("received_on")).alias("day_before"))
+    reached = seconds.withColumn("same_day", newest_before(Window.partitionBy("received_on").orderBy("received_at"))).join(
+        days, "received_on").select("received_at", F.greatest("same_day", "day_before").alias("reached"))
+    late_by = F.when(F.col("reached") > F.col("timestamp"), F.col("reached") - F.col("timestamp"))
+    return (log.join(materialize(reached, "arrival-progress"), "received_at")
+            .select(utc_day(F.col("timestamp")).alias("day"), late_by.alias("late_by"))
+            .groupBy("day").agg(F.count(F.lit(1)).alias("ratings"), F.count("late_by").alias("late"),
+                                F.avg("late_by").alias("mean_late_seconds"), F.max("late_by").alias("max_late_seconds")))
+
+
 def duplicate_rating_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rating lines received more than once, with their number of copies."""
     r = read_ratings(spark, base_dir)

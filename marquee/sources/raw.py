@@ -80,7 +80,7 @@ def _headed_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
     """Catalog from a headed CSV, columns matched by name, every cell as text."""
-    return _headed_csv(spark, path).select(*CATALOG_COLUMNS)
+    return _headed_csv(spark, path).select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in CATALOG_COLUMNS])
 
 
 def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
