@@ -11,7 +11,7 @@ least total cost: clear blocks decide for doubtful neighbours.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -54,6 +54,7 @@ class _Blocks(HTMLParser):
         self.blocks: list[Block] = []
         # Open elements: tag, number, and whether text there is hidden, around or in an article.
         self.open: list[tuple[str, int, bool, bool, bool]] = [("", 0, False, False, False)]
+        self.opened: Counter[str] = Counter()  # open elements by tag
         self.count, self.links, self.linked = 0, 0, 0
         self.words: list[str] = []
         self.at = self.open[0]
@@ -65,11 +66,15 @@ class _Blocks(HTMLParser):
                 self.blocks.append(Block(text, self.linked, self.at[1], self.at[3], self.at[4]))
             self.words, self.linked = [], 0
 
+    def close_from(self, i: int) -> None:
+        self.opened.subtract(x[0] for x in self.open[i:])
+        del self.open[i:]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.end_block()
             if tag in ("p", "li") and self.open[-1][0] == tag:  # the last one wasn't closed
-                self.open.pop()
+                self.close_from(-1)
         elif tag == "br":
             self.words.append(" ")
         elif tag == "a":
@@ -82,6 +87,7 @@ class _Blocks(HTMLParser):
         around = around or tag in AROUND or (tag == "header" and not article) or bool(names and AROUND_NAMES.search(names))
         self.count += 1
         self.open.append((tag, self.count, hidden or tag in HIDDEN, around, article))
+        self.opened[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -89,10 +95,8 @@ class _Blocks(HTMLParser):
         if tag in INLINE or tag in EMPTY:
             return
         self.end_block()
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i][0] == tag:
-                del self.open[i:]
-                break
+        if self.opened[tag]:
+            self.close_from(next(i for i in range(len(self.open) - 1, 0, -1) if self.open[i][0] == tag))
 
     def handle_data(self, data: str) -> None:
         if not self.open[-1][2]:
