@@ -88,11 +88,8 @@ def _solve(rows: DataFrame, features: Callable[[np.ndarray], np.ndarray]) -> np.
                 total += z.T @ np.hstack([z, batch["label"].to_numpy(float)[:, None]])
         yield pd.DataFrame({"i": range(size), "sums": list(total)})
 
-    def add(group: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"i": group["i"][:1], "sums": [np.sum(np.stack(group["sums"]), axis=0)]})
-
-    schema = "i int, sums array<double>"
-    parts = rows.select("x", "label").mapInPandas(sums, schema).groupBy("i").applyInPandas(add, schema).collect()
+    parts = (rows.select("x", "label").mapInPandas(sums, "i int, sums array<double>").groupBy("i")
+             .agg(F.array(*[F.sum(F.get("sums", F.lit(j))) for j in range(size + 1)]).alias("sums")).collect())
     total = np.zeros((size, size + 1))
     for row in parts:  # one row per feature
         total[row["i"]] = row["sums"]
