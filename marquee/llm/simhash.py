@@ -61,15 +61,15 @@ def fingerprint(text: str, shingle: int = SHINGLE) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """``doc_id`` and its 64-bit ``fingerprint``, as a signed long; a null text counts as empty."""
+    """``doc_id``, its 64-bit ``fingerprint`` as a signed long, and ``content``, a hash of the text; a null text counts as empty."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.fromiter((fingerprint(t.as_py() or "", shingle) for t in batch["text"]), np.uint64, len(batch))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found.view(np.int64))],
-                                             ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found.view(np.int64)), batch["content"]],
+                                             ["doc_id", "fingerprint", "content"])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, fingerprint bigint")
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("content")).mapInArrow(
+        run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, fingerprint bigint, content bigint")
 
 
 def _syndrome(values: np.ndarray) -> np.ndarray:
@@ -167,17 +167,23 @@ def links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             .sortWithinPartitions("anchor", "part").mapInArrow(run, "a bigint, b bigint"))
 
 
+def _grouped(docs: DataFrame, shingle: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """The fingerprints of ``docs``, and each different one with ``first``, its smallest id, and the ``root`` of its group."""
+    own = materialize(fingerprints(docs, shingle), "fingerprints")
+    distinct = materialize(own.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
+    stars = component_edges(links(distinct, max_bits)).select(F.col("a").alias("fingerprint"), F.col("b").alias("root"))
+    rooted = materialize(distinct.join(stars, "fingerprint", "left").withColumn(
+        "root", F.coalesce("root", "fingerprint")), "fingerprint-roots")
+    return own, rooted
+
+
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
     """``doc_id, fingerprint, component_id``: the smallest id reachable over links.
 
     One row per row of ``docs``. Equal fingerprints are compared once. Rows
     with a null id take part, but give no component their id.
     """
-    own = materialize(fingerprints(docs, shingle), "fingerprints")
-    distinct = materialize(own.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
-    stars = component_edges(links(distinct, max_bits)).select(F.col("a").alias("fingerprint"), F.col("b").alias("root"))
-    rooted = materialize(distinct.join(stars, "fingerprint", "left").withColumn(
-        "root", F.coalesce("root", "fingerprint")), "fingerprint-roots")
+    own, rooted = _grouped(docs, shingle, max_bits)
     ids = materialize(rooted.groupBy("root").agg(F.min("first").alias("component_id")), "components")
     labels = materialize(rooted.join(ids, "root").select("fingerprint", "component_id"), "fingerprint-components")
     return own.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
@@ -186,12 +192,16 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX
 def one_per_group(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
     """The document with the smallest id of each group of near duplicates, all columns unchanged.
 
-    Rows without an id can't stand for a group: they stay. Repeated rows leave one.
+    Different documents that share an id stay apart. A group without any id
+    leaves one document as well, and repeated rows leave one.
     """
-    kept = near_duplicates(docs, shingle, max_bits).where(F.col("doc_id") == F.col("component_id"))
-    kept = materialize(kept.select("doc_id").distinct(), "group-heads")
-    named = docs.join(shuffled(kept), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where(F.col("doc_id").isNull()))
+    own, rooted = _grouped(docs, shingle, max_bits)
+    heads = materialize(own.join(rooted.select("fingerprint", "root"), "fingerprint").groupBy("root").agg(
+        F.min("doc_id").alias("_head"), F.coalesce(F.min_by("content", "doc_id"), F.min("content")).alias("_content"))
+        .select("_head", "_content").distinct(), "group-heads")
+    named = docs.withColumn("_text", F.xxhash64("text"))
+    return (named.join(shuffled(heads), named["doc_id"].eqNullSafe(heads["_head"]) & (named["_text"] == heads["_content"]),
+                       "left_semi").dropDuplicates(["doc_id", "_text"]).select(*[f"`{c}`" for c in docs.columns]))
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
