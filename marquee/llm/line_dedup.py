@@ -4,8 +4,8 @@ Two lines match if they are equal or if one word added, removed or replaced
 turns one into the other; case and spacing don't count. They meet in their
 deletion neighbourhoods: a line is hashed once as a whole and once without each
 word. Lines that agree without the word at the same place differ in that word;
-a line that equals another without one of its words lacks that word. Either way
-the equal hashes prove the distance, and the earliest line of a group is kept.
+a line that equals another without one of its words lacks that word. The words of
+the two lines are then compared, and the earliest line of a group is kept.
 
 Only lines that could match need their neighbourhood. One changed word leaves
 the first or the second half of a line as it was, so lines first meet by their
@@ -35,10 +35,14 @@ def _with_document(docs: DataFrame) -> DataFrame:
     return docs.withColumn("_doc", F.xxhash64(F.col("doc_id"), F.col("text")))
 
 
-def _order(doc_id: Column, line: Column) -> Column:
-    """Place of a line in the corpus, as one number: by document id, then downwards. Null ids come first."""
-    return (F.coalesce(doc_id, F.lit(-(1 << 63))).cast("decimal(19,0)") * F.lit(10**10).cast("decimal(11,0)")
-            + line.cast("decimal(10,0)")).cast("decimal(38,0)")
+def _order() -> Column:
+    """Place of a line in the corpus, as one number: by document id, then downwards. Null ids come first.
+
+    Different documents of one id follow each other by the hash ``_doc``.
+    """
+    document = F.pmod("_doc", F.lit(9 * 10**8)) * F.lit(10**10) + F.col("line")
+    return (F.coalesce("doc_id", F.lit(-(1 << 63))).cast("decimal(19,0)") * F.lit(str(10**19)).cast("decimal(20,0)")
+            + document.cast("decimal(19,0)")).cast("decimal(38,0)")
 
 
 def _half_hashes(words: Column) -> Column:
@@ -55,7 +59,8 @@ def _word_hash(word: Column, at: Column) -> Column:
 
 
 def _neighbourhood(words: Column, changed: Column) -> Column:
-    """``variant, hole`` for the whole line (hole -1) and for the line without each word that may have changed.
+    """``variant, hole`` for the whole line (hole -1, with its ``content``) and for the line without each word that
+    may have changed.
 
     A variant is the XOR of its words' hashes with their places. ``before``
     joins the words up to a place, ``after`` those from it on, moved one down.
@@ -70,20 +75,34 @@ def _neighbourhood(words: Column, changed: Column) -> Column:
         first = F.when(F.array_contains(line["changed"], FIRST), F.lit(0)).otherwise(F.floor((n - 1) / 2).cast("int"))
         last = F.when(F.array_contains(line["changed"], SECOND), n - 1).otherwise(F.floor((n + 1) / 2).cast("int"))
         return let(F.struct(before.alias("before"), moved.alias("moved")), lambda s: F.concat(
-            F.array(F.struct(F.element_at(s["before"], -1).alias("variant"), F.lit(-1).alias("hole"))),
+            F.array(F.struct(F.element_at(s["before"], -1).alias("variant"), F.lit(-1).alias("hole"),
+                             F.array_join(w, " ").alias("content"))),
             F.transform(F.sequence(first, last), lambda i: F.struct(
                 F.get(s["before"], i).bitwiseXOR(F.element_at(s["moved"], -1)).bitwiseXOR(F.get(s["moved"], i + 1))
-                .alias("variant"), i.alias("hole")))))
+                .alias("variant"), i.alias("hole"), F.lit(None).cast("string").alias("content")))))
 
     return let(F.struct(words.alias("words"), changed.alias("changed")), build)
 
 
+def one_word_apart(a: Column, b: Column) -> Column:
+    """Whether two arrays of words are equal but for one word added, removed or replaced."""
+    def rest_agrees(x: Column) -> Column:
+        # Past the first difference, the longer array skips a word; equally long ones both do.
+        a, b, at = x["a"], x["b"], x["at"].cast("int")
+        return (at == 0) | (F.slice(a, F.greatest(at, F.lit(1)) + (F.size(a) >= F.size(b)).cast("int"), F.size(a))
+                            == F.slice(b, F.greatest(at, F.lit(1)) + (F.size(b) >= F.size(a)).cast("int"), F.size(b)))
+
+    return let(F.struct(a.alias("a"), b.alias("b")), lambda x: let(F.struct(
+        x["a"].alias("a"), x["b"].alias("b"),
+        F.array_position(F.zip_with(x["a"], x["b"], lambda v, w: v.eqNullSafe(w)), False).alias("at")), rest_agrees))
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     """Hashes of every line that is long enough."""
     words = docs.select("_doc", "doc_id", F.posexplode(F.split(text_or_empty(), "\n")).alias("line", "content")).select(
         "_doc", "doc_id", "line", line_words(F.col("content")).alias("words"))
     return words.where(F.size("words") >= LEAST_WORDS).select(
-        "_doc", "line", _order(F.col("doc_id"), F.col("line")).alias("at"), F.xxhash64("words").alias("whole"),
+        "_doc", "line", _order().alias("at"), F.xxhash64("words").alias("whole"),
         _half_hashes(F.col("words")).alias("halves"))
 
 
@@ -106,10 +125,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     picked = docs.join(shuffled(materialize(close, "close-lines")), "_doc").dropDuplicates(["_doc"]).select(
         "_doc", "doc_id", F.split("text", "\n").alias("lines"), F.explode(F.array_distinct("close.line")).alias("line"), "close")
     variants = materialize(picked.select(
-        "_doc", "line", _order(F.col("doc_id"), F.col("line")).alias("at"), F.explode(_neighbourhood(
+        "_doc", "line", _order().alias("at"), F.explode(_neighbourhood(
             line_words(F.get("lines", F.col("line"))),
             F.transform(F.filter("close", lambda x: x["line"] == F.col("line")), lambda x: x["changed"]))).alias("v"))
-        .select("_doc", "line", "at", "v.variant", "v.hole"), "line-variants")
+        .select("_doc", "line", "at", "v.variant", "v.hole", "v.content"), "line-variants")
 
     # Replaced words: the same place left out. Added words: one line is the other without a word.
     replaced = variants.where("hole >= 0").groupBy("variant", "hole").agg(F.min("at").alias("first"), F.max("at").alias("last"))
@@ -121,7 +140,12 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
                          .where(F.col("at") > F.col("first")))
             .unionByName(variants.where("hole < 0").join(shuffled(materialize(shorter, "shortened-lines")), "variant")
                          .where(F.col("at") > F.col("first")), allowMissingColumns=True))
-    return copies.unionByName(near.select("_doc", "line")).distinct()
+    pairs = materialize(near.select("_doc", "line", "at", "first").distinct(), "line-pairs")
+    contents = variants.where("hole < 0").select("at", "content")
+    checked = (pairs.join(shuffled(contents), "at")
+               .join(shuffled(contents.select(F.col("at").alias("first"), F.col("content").alias("earlier"))), "first")
+               .where(one_word_apart(F.split("content", " "), F.split("earlier", " "))))
+    return copies.unionByName(checked.select("_doc", "line")).distinct()
 
 
 def line_decisions(docs: DataFrame) -> DataFrame:

@@ -76,6 +76,20 @@ def test_repeated_lines_match_pairwise_comparison(spark):
     assert {tuple(r) for r in found.collect()} == expected and expected
 
 
+def test_one_word_apart_matches_plain_comparison(spark):
+    rng = np.random.default_rng(4)
+    pairs = [tuple([str(w) for w in rng.choice(list("ab"), rng.integers(0, 6))] for _ in "ab") for _ in range(400)]
+    rows = spark.createDataFrame(pairs, "a array<string>, b array<string>").select(
+        "a", "b", line_dedup.one_word_apart(F.col("a"), F.col("b")).alias("found")).collect()
+    assert all(r["found"] == near(r["a"], r["b"]) for r in rows)
+
+
+def test_lines_of_documents_that_share_an_id(spark):
+    docs = spark.createDataFrame([(i, f"{PROSE} {w}") for i in (None, 1) for w in ("now", "then", "soon")],
+                                 "doc_id bigint, text string")
+    assert line_dedup.without_repeated_lines(docs).count() == 1
+
+
 def test_shards_move_only_into_changed_subtrees(spark):
     docs = spark.range(4000).withColumnRenamed("id", "doc_id")
     fleet = sharding.even_fleet(12)
@@ -172,6 +186,13 @@ def test_simhash_groups_match_pairwise_comparison(spark):
     assert groups(pairs) == groups(close)
 
 
+def test_one_document_of_each_group_stays(spark):
+    other = " ".join(reversed(PROSE.split()))
+    rows = [(1, PROSE), (1, other), (2, PROSE), (None, other), (None, "a third text"), (None, "a third text"), (3, "")]
+    kept = simhash.one_per_group(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {tuple(r) for r in kept} == {(1, PROSE), (1, other), (None, "a third text"), (3, "")} and len(kept) == 4
+
+
 def test_quality_rules_strip_lines_of_one_host_only(spark):
     def text(i):
         return " ".join(f"w{chr(97 + i % 26)}{chr(97 + i // 26)}{k}x" .translate(str.maketrans("0123456789", "klmnopqrst"))
