@@ -28,6 +28,7 @@ from marquee.operators.records import (
 from marquee.operators.relational import join_null_safe
 from marquee.plans import films, jobs
 from marquee.sources.raw import read_catalog, read_records
+from marquee.sources.storage import materialize
 
 
 def _records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -162,19 +163,20 @@ def match_unlinked_by_title_year(spark: SparkSession, base_dir: str) -> DataFram
 def match_coverage_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row counting what survives each stage and what finds a partner.
 
-    Each input is scanned by one aggregate that takes all of its counts at
-    once; the counts are scalar sub-queries of a one-row result.
+    Film ids and release dates of both sides are stored once, and everything
+    about pairs is counted from there; the counts are scalar sub-queries of a
+    one-row result.
     """
     raw = read_records(spark, base_dir)
     rec_counts = parse_records(raw).select(F.struct(
         F.count(F.lit(1)).alias("records"),
         F.count_if(key_condition(F.col("rec"))).alias("eligible")).alias("c")).scalar()
-    records = films.clean_records(raw)
+    records = materialize(films.clean_records(raw).select("imdb_id", "release_date"), "coverage-records")
     raw_catalog = read_catalog(spark, base_dir)
     cat_counts = raw_catalog.select(F.struct(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("adult") == "False").alias("kept")).alias("c")).scalar()
-    catalog = films.clean_catalog_rows(raw_catalog)
+    catalog = materialize(films.clean_catalog_rows(raw_catalog).select("imdb_id", "release_date"), "coverage-catalog")
     pairs = films.join_records_catalog(records, catalog)
     pair_counts = pairs.select(F.struct(
         F.count(F.lit(1)).alias("pairs"),
