@@ -6,7 +6,7 @@ documents of one host is boilerplate, such as a licence note. It is removed,
 and a document left with little else is rejected.
 
 Copies of one document are no evidence of boilerplate. A line therefore counts
-per longest other line beside it: copies share that line and count once.
+once per group of near duplicates, however many documents the group has.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.columns import row_key, shuffled
+from marquee.llm.simhash import text_groups
 from marquee.sources.storage import materialize
 
 SPACES = " \t\n\v\f\r"
@@ -29,8 +30,6 @@ LEAST_WORDS = 50
 MOST_REPEATED = 0.5
 #: A line in more different documents of a host than this is boilerplate.
 MOST_DOCUMENTS = 100
-#: Of the documents with such a line, the share that must differ in their longest line.
-LEAST_DIFFERENT = 0.5
 #: A document must keep this share of its words.
 LEAST_LEFT = 0.3
 
@@ -58,23 +57,22 @@ def repeated_words(words: list) -> int:
 
 
 def text_counts(text: str) -> dict:
-    """Counts of one text; ``lines`` holds its different lines with hash, words and companion."""
+    """Counts of one text; ``lines`` holds its different lines with hash and words."""
     words = text.encode().split()  # splits at ASCII space only
     lines = [x for x in text.split("\n") if x.strip(SPACES)]
     sized: dict[int, int] = {}
     for line in lines:
         h = line_hash(line)
         sized[h] = sized.get(h, 0) + len(line.encode().split())
-    longest = sorted(sized, key=lambda h: (-sized[h], h))[:2]
     return {
         "n_words": len(words), "word_chars": len(text) - sum(map(text.count, SPACES)),
         "n_symbols": sum(map(text.count, SYMBOLS)), "n_dup_lines": len(lines) - len(set(lines)),
         "n_repeat_words": repeated_words(words),
-        "lines": [{"line": h, "words": n, "beside": next((x for x in longest if x != h), h)} for h, n in sized.items()],
+        "lines": [{"line": h, "words": n} for h, n in sized.items()],
     }
 
 
-_LINES = pa.list_(pa.struct([("line", pa.int64()), ("words", pa.int64()), ("beside", pa.int64())]))
+_LINES = pa.list_(pa.struct([("line", pa.int64()), ("words", pa.int64())]))
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -83,23 +81,37 @@ def _counted(docs: DataFrame, host: str) -> DataFrame:
         for batch in batches:
             found = [text_counts(t.as_py() or "") for t in batch["text"]]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["_row"], batch["_host"],
+                [batch["doc_id"], batch["_row"], batch["_host"], batch["_text"],
                  *[pa.array([x[c] for x in found], pa.int64()) for c in _COUNTS],
-                 pa.array([x["lines"] for x in found], _LINES)], ["doc_id", "_row", "_host", *_COUNTS, "lines"])
+                 pa.array([x["lines"] for x in found], _LINES)], ["doc_id", "_row", "_host", "_text", *_COUNTS, "lines"])
 
     return docs.select("doc_id", row_key().alias("_row"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("_host"),
-                       "text").mapInArrow(
-        run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, _row string, _host string, "
-        + ", ".join(f"{c} bigint" for c in _COUNTS) + ", lines array<struct<line: bigint, words: bigint, beside: bigint>>")
+                       F.xxhash64("text").alias("_text"), "text").mapInArrow(
+        run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, _row string, _host string, _text bigint, "
+        + ", ".join(f"{c} bigint" for c in _COUNTS) + ", lines array<struct<line: bigint, words: bigint>>")
 
 
-def boilerplate_lines(counted: DataFrame) -> DataFrame:
-    """``_host, line`` of the lines that too many different documents of a host have."""
-    lines = counted.select("_host", F.explode("lines").alias("x")).select("_host", "x.line", "x.beside")
-    return (lines.groupBy("_host", "line", "beside").agg(F.count(F.lit(1)).alias("docs"))
-            .groupBy("_host", "line").agg(F.sum("docs").alias("docs"), F.count(F.lit(1)).alias("different"))
-            .where((F.col("different") > MOST_DOCUMENTS) & (F.col("different") >= LEAST_DIFFERENT * F.col("docs")))
-            .select("_host", "line"))
+def _in_many(lines: DataFrame, unit: str) -> DataFrame:
+    """``_host, line`` of the lines that more than ``MOST_DOCUMENTS`` different values of ``unit`` have."""
+    return (lines.select("_host", "line", unit).distinct().groupBy("_host", "line").agg(F.count(F.lit(1)).alias("n"))
+            .where(F.col("n") > MOST_DOCUMENTS).select("_host", "line"))
+
+
+def boilerplate_lines(docs: DataFrame, counted: DataFrame) -> DataFrame:
+    """``_host, line`` of the lines that too many different documents of a host have.
+
+    A line in few different texts is in few groups as well, so only documents
+    with a line in many are grouped, one of each text.
+    """
+    lines = counted.select("_host", "_row", "_text", F.explode("lines.line").alias("line"))
+    frequent = materialize(_in_many(lines, "_text"), "frequent-lines")
+    found = materialize(lines.join(frequent, ["_host", "line"]), "frequent-line-places")
+    samples = materialize(found.groupBy("_text").agg(F.min("_row").alias("_row")).select("_row"), "frequent-line-texts")
+    groups = materialize(text_groups(docs.select("doc_id", "text", row_key().alias("_row")).join(
+        shuffled(samples), "_row", "left_semi")), "text-groups")
+    grouped = found.select("_host", "line", "_text").distinct().join(
+        shuffled(groups.withColumnRenamed("content", "_text")), "_text")
+    return _in_many(grouped, "root")
 
 
 def judge(docs: DataFrame, host: str = "source") -> DataFrame:
@@ -108,7 +120,7 @@ def judge(docs: DataFrame, host: str = "source") -> DataFrame:
     A null text counts as empty and fails; null hosts count as one host.
     """
     counted = materialize(_counted(docs, host), "text-counts")
-    common = materialize(boilerplate_lines(counted), "boilerplate-lines")
+    common = materialize(boilerplate_lines(docs, counted), "boilerplate-lines")
     removed = (counted.select("_host", "_row", F.explode("lines.line").alias("line")).join(common, ["_host", "line"])
                .groupBy("_row").agg(F.collect_set("line").alias("removed")))
     gone = F.aggregate(F.filter("lines", lambda x: F.array_contains("removed", x["line"])), F.lit(0).cast("bigint"),
@@ -117,7 +129,7 @@ def judge(docs: DataFrame, host: str = "source") -> DataFrame:
     return (counted.join(materialize(removed, "removed-lines"), "_row", "left")
             .withColumn("base_failed", failed)
             .withColumn("kept", ~failed & (F.col("n_words") - F.coalesce(gone, F.lit(0)) >= LEAST_LEFT * F.col("n_words")))
-            .drop("lines", "_host"))
+            .drop("lines", "_host", "_text"))
 
 
 def usable_documents(docs: DataFrame, host: str = "source") -> DataFrame:

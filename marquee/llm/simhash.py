@@ -189,6 +189,12 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX
     return own.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def text_groups(docs: DataFrame) -> DataFrame:
+    """``content, root``: every different text, by its hash, with the group of near duplicates it belongs to."""
+    own, rooted = _grouped(docs, SHINGLE, MAX_BITS)
+    return own.join(rooted, "fingerprint").select("content", "root").distinct()
+
+
 def one_per_group(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
     """The document with the smallest id of each group of near duplicates, all columns unchanged.
 

@@ -205,6 +205,25 @@ def test_quality_rules_strip_lines_of_one_host_only(spark):
     assert {tuple(r) for r in kept} == {("a", 150, 0), ("b", 150, 150)}
 
 
+def test_boilerplate_counts_different_documents(spark):
+    rng = np.random.default_rng(5)
+    notices = ["this long notice stands under every page of the host", "and this other notice stands there too"]
+
+    def body():
+        return [f"{''.join(rng.choice(list('abcdefghij'), 7))}" for _ in range(300)]
+
+    def page(words):
+        return "\n".join([" ".join(words[i:i + 5]) for i in range(0, 300, 5)] + notices)
+
+    first, copied = body(), body()
+    close = [" ".join(first[:i] + ["changed"] + first[i + 1:]) + "\n" + PROSE for i in range(150)]
+    docs = documents(spark, *[page(body()) for _ in range(120)], *[page(copied)] * 300, source="a").unionByName(
+        documents(spark, *close, source="b"))
+    rows = quality_rules.usable_documents(docs).select("source", "text").collect()
+    assert len(rows) == 120 + 300 + 150
+    assert all((PROSE in r["text"]) if r["source"] == "b" else not any(n in r["text"] for n in notices) for r in rows)
+
+
 def test_quality_scores_on_held_out_labels(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
