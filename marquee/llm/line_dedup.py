@@ -1,7 +1,8 @@
 """Removal of lines that repeat an earlier line of the corpus, up to one changed word.
 
-Two lines match if they are equal or if one word added, removed or replaced
-turns one into the other; case and spacing don't count. They meet in their
+Two lines match if they are equal, however short, or if both are long enough and
+one word added, removed or replaced turns one into the other; case and spacing
+don't count. In scripts written without spaces every character is a word. Lines meet in their
 deletion neighbourhoods: a line is hashed once as a whole and once without each
 word. Lines that agree without the word at the same place differ in that word;
 a line that equals another without one of its words lacks that word. The words of
@@ -20,14 +21,24 @@ from pyspark.sql import functions as F
 from marquee.llm.columns import let, running, shuffled, text_or_empty
 from marquee.sources.storage import materialize
 
-#: Shorter lines are headings, list items and the like; they stay.
+#: In shorter lines one changed word changes what is said, so only equal ones match.
 LEAST_WORDS = 5
+#: The same for lines in scripts without spaces, where a word has about two characters.
+LEAST_CHARACTERS = 10
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
 FIRST, SECOND = 0, 1
 
 
 def line_words(line: Column) -> Column:
-    return F.array_remove(F.split(F.lower(line), r"\s+"), "")
+    apart = F.when(F.octet_length(line) > F.length(line), F.regexp_replace(line, UNSPACED, " $0 ")).otherwise(line)
+    return F.array_remove(F.split(F.lower(apart), r"\s+"), "")
+
+
+def _long_enough(words: Column, line: Column) -> Column:
+    """Whether a line may match another that has one word changed."""
+    spaced = (F.octet_length(line) == F.length(line)) | ~line.rlike(UNSPACED)
+    return (F.size(words) >= LEAST_CHARACTERS) | ((F.size(words) >= LEAST_WORDS) & spaced)
 
 
 def _with_document(docs: DataFrame) -> DataFrame:
@@ -98,12 +109,12 @@ def one_word_apart(a: Column, b: Column) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Hashes of every line that is long enough."""
-    words = docs.select("_doc", "doc_id", F.posexplode(F.split(text_or_empty(), "\n")).alias("line", "content")).select(
-        "_doc", "doc_id", "line", line_words(F.col("content")).alias("words"))
-    return words.where(F.size("words") >= LEAST_WORDS).select(
+    """Hashes of every line that isn't blank; ``halves`` is null for short ones."""
+    lines = docs.select("_doc", "doc_id", F.posexplode(F.split(text_or_empty(), "\n")).alias("line", "content"))
+    words = lines.where(F.col("content").rlike(r"\S")).withColumn("words", line_words(F.col("content")))
+    return words.select(
         "_doc", "line", _order().alias("at"), F.xxhash64("words").alias("whole"),
-        _half_hashes(F.col("words")).alias("halves"))
+        F.when(_long_enough(F.col("words"), F.col("content")), _half_hashes(F.col("words"))).alias("halves"))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:

@@ -64,18 +64,25 @@ def test_repeated_lines_match_pairwise_comparison(spark):
     for _ in range(150):
         words = [str(w) for w in rng.choice(list("abc"), rng.integers(3, 9))]
         lines.append(" ".join(words))
+    lines[30], lines[90] = "a", "a"
     docs = documents(spark, *["\n".join(lines[i:i + 3]) for i in range(0, 150, 3)])
     expected, seen = set(), []
     for i, line in enumerate(lines):
         words = line.split()
-        if len(words) >= line_dedup.LEAST_WORDS:
-            if any(near(words, s) for s in seen):
-                expected.add((i // 3, i % 3))
-            seen.append(words)
+        if any(words == s or min(len(words), len(s)) >= line_dedup.LEAST_WORDS and near(words, s) for s in seen):
+            expected.add((i // 3, i % 3))
+        seen.append(words)
     found = line_dedup.repeated_lines(docs).join(line_dedup._with_document(docs), "_doc").select("doc_id", "line")
     assert {tuple(r) for r in found.collect()} == expected and expected
 
 
+def test_repeated_lines_in_scripts_without_spaces(spark):
+    first, other = "港の朝は静かでカモメが鳴いていた", "山の夜は長く風が窓をたたいていた"
+    docs = documents(spark, first, other, first, first.replace("朝", "昼"), "静かな朝", "静かな昼", "\n\n")
+    kept = {r["doc_id"] for r in line_dedup.without_repeated_lines(docs).collect()}
+    assert kept >= {0, 1, 4, 5} and not kept & {2, 3}
+
+
 def test_one_word_apart_matches_plain_comparison(spark):
     rng = np.random.default_rng(4)
     pairs = [tuple([str(w) for w in rng.choice(list("ab"), rng.integers(0, 6))] for _ in "ab") for _ in range(400)]
