@@ -9,6 +9,7 @@ stored, so a lost executor or a failed stage doesn't repeat the earlier ones.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.llm.line_dedup import without_repeated_lines
 from marquee.llm.mixing import DOCUMENT_WEIGHTS, mix
@@ -17,8 +18,8 @@ from marquee.llm.quality_rules import usable_documents
 from marquee.llm.simhash import one_per_group
 from marquee.sources.storage import materialize
 
-#: Share of the remaining tokens that the mix may use; branches above their weight are cut first.
-MIX_BUDGET = 0.8
+#: How often the mix may repeat a source to reach its weight.
+MIX_EPOCHS = 4
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,8 +38,9 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in the proportions of the target weights, none of them twice."""
-    return mix(docs, MIX_BUDGET, DOCUMENT_WEIGHTS).select(*docs.columns)
+    """Every document at least once, and repeated as the target weights ask."""
+    mixed = mix(docs, None, DOCUMENT_WEIGHTS, MIX_EPOCHS)
+    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

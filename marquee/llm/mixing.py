@@ -74,12 +74,32 @@ def leaf_budgets(leaves: DataFrame, budget: float, weights: dict[str, float], ep
     return shared.join(leaves, list(LEVELS)).select(*LEVELS, "tokens", "budget")
 
 
-def mix(docs: DataFrame, budget: float, weights: dict[str, float], epochs: float = 1.0,
+def full_epoch_budget(leaves: DataFrame, weights: dict[str, float], epochs: float) -> float:
+    """The least budget that gives every leaf all its tokens once, unless its weight is 0.
+
+    From the leaves up, each branch needs what its own branches take once the
+    one shortest of weight has enough.
+    """
+    branches = leaves.select(*LEVELS, F.col("tokens").cast("double").alias("need"),
+                             (F.col("tokens") * float(epochs)).alias("capacity"))
+    for depth in range(len(LEVELS), 0, -1):
+        own = list(LEVELS[:depth])
+        weighed = branches.withColumn("weight", _weight(weights, F.concat_ws("/", *own)))
+        used = F.col("weight") > 0
+        group = Window.partitionBy(*own[:-1]) if depth > 1 else Window.partitionBy(F.lit(0))
+        level = F.max(F.when(used, F.col("need") / F.col("weight"))).over(group)
+        branches = weighed.withColumn("taken", F.when(used, F.least(level * F.col("weight"), "capacity"))).groupBy(
+            *own[:-1]).agg(F.coalesce(F.sum("taken"), F.lit(0.0)).alias("need"), F.sum("capacity").alias("capacity"))
+    return branches.first()["need"]
+
+
+def mix(docs: DataFrame, budget: float | None, weights: dict[str, float], epochs: float = 1.0,
         domain: Column | None = None, tokens: Column | None = None, seed: int = SEED) -> DataFrame:
     """Add ``copies``: how often the mix takes each document; those it doesn't take are left out.
 
     ``docs`` has ``doc_id, text, lang, source``; null levels count as an empty
-    name. ``budget`` is a share of all tokens. ``epochs`` bounds how often a
+    name. ``budget`` is a share of all tokens; without one, the mix is as small
+    as it can be with every document in it. ``epochs`` bounds how often a
     leaf is repeated. A leaf's last document may exceed its budget. Rows that
     share an id are taken or left together.
     """
@@ -89,8 +109,9 @@ def mix(docs: DataFrame, budget: float, weights: dict[str, float], epochs: float
         "doc_id", *[v.alias(k) for k, v in zip(LEVELS, named.values())],
         (tokens if tokens is not None else estimated_tokens()).alias("tokens")), "mix-rows")
     leaves = materialize(rows.groupBy(*LEVELS).agg(F.sum("tokens").alias("tokens")), "mix-leaves")
-    total = leaves.agg(F.sum("tokens")).first()[0] or 0
-    budgets = materialize(leaf_budgets(leaves, budget * total, weights, epochs).select(
+    amount = (full_epoch_budget(leaves, weights, epochs) if budget is None
+              else budget * (leaves.agg(F.sum("tokens")).first()[0] or 0))
+    budgets = materialize(leaf_budgets(leaves, amount, weights, epochs).select(
         *LEVELS, F.floor(F.col("budget") / F.col("tokens")).alias("rounds"),
         (F.col("budget") % F.col("tokens")).alias("rest")), "mix-budgets")
 

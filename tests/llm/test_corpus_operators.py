@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from marquee.llm import (html_extraction, line_dedup, mixing, packing, personal_data, quality_model, quality_rules,
                          sharding, simhash, winnowing)
 
@@ -166,6 +167,26 @@ def test_mix_meets_weights_and_passes_shortages_to_siblings(spark):
     assert found == pytest.approx({("a", "x", "1"): 100, ("a", "x", "2"): 612.5, ("a", "y", "1"): 237.5, ("b", "x", "1"): 50})
 
 
+def test_mixed_sources_keep_every_document(spark):
+    docs = documents(spark, *[f"{PROSE} {i}" for i in range(40)], source="large").unionByName(
+        documents(spark, *[f"{PROSE} {i}" for i in range(100, 110)], source="small"))
+    rows = corpus_pipeline.source_mix(spark, docs, "").groupBy("source").agg(
+        F.count("*").alias("n"), F.count_distinct("text").alias("texts")).collect()
+    assert {tuple(r) for r in rows} == {("large", 40, 40), ("small", 40, 10)}
+
+
+def test_full_epoch_budget_is_the_least_that_fills_every_leaf(spark):
+    leaves = spark.createDataFrame([("a", "x", "1", 100), ("a", "x", "2", 1000), ("a", "y", "1", 900), ("b", "x", "1", 50)],
+                                   "domain string, lang string, source string, tokens bigint")
+    weights = {"a/x": 3.0, "b": 0.5}
+    least = mixing.full_epoch_budget(leaves, weights, 4)
+
+    def shortest(budget):
+        return min(r["budget"] / r["tokens"] for r in mixing.leaf_budgets(leaves, budget, weights, 4).collect())
+
+    assert shortest(least) == pytest.approx(1) and shortest(0.99 * least) < 0.995
+
+
 def test_simhash_groups_match_pairwise_comparison(spark):
     rng = np.random.default_rng(3)
     prints = [int(x) for x in rng.integers(0, 1 << 63, 60)]
