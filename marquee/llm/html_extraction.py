@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 #: Elements whose text is not part of the page.
 HIDDEN = frozenset("script style template noscript head title svg iframe object textarea select button".split())
+#: Elements that a page's head may hold; any other one ends it, as its end tag may be left out.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
 #: Elements without an end tag.
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that run inside a line of text and so don't end a block.
@@ -30,8 +32,10 @@ INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em fon
 AROUND = frozenset("nav footer aside form menu dialog".split())
 AROUND_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|"
-    r"nav\w*|menu|breadcrumbs?|sidebar|footer|masthead|header|comments?|disqus|replies|related|share|social|login|search"
+    r"nav\w*|menu|breadcrumbs?|sidebar|footer|masthead|comments?|disqus|replies|related|share|social|login|search"
     r"|complementary|contentinfo)(?:$|[\s_-])", re.I)
+#: A header surrounds an article, unless it is the article's own.
+HEADER_NAMES = re.compile(r"(?:^|[\s_-])header(?:$|[\s_-])", re.I)
 ARTICLE = frozenset(("article", "main"))
 
 #: Cut costs between neighbours in the page, between blocks of one parent, and at most on a block's own label.
@@ -43,7 +47,7 @@ class Block(NamedTuple):
     linked: int  # characters inside links
     parent: int  # number of the element that holds the block
     around: bool  # inside an element that surrounds an article
-    article: bool
+    article: bool  # inside an article, with nothing between that surrounds one
 
 
 class _Blocks(HTMLParser):
@@ -70,7 +74,14 @@ class _Blocks(HTMLParser):
         self.opened.subtract(x[0] for x in self.open[i:])
         del self.open[i:]
 
+    def end_head(self) -> None:
+        if self.open[-1][0] == "head":
+            self.end_block()
+            self.close_from(-1)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self.end_head()
         if tag not in INLINE:
             self.end_block()
             if tag in ("p", "li") and self.open[-1][0] == tag:  # the last one wasn't closed
@@ -83,8 +94,10 @@ class _Blocks(HTMLParser):
             return
         _, _, hidden, around, article = self.open[-1]
         names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        article = article or tag in ARTICLE
-        around = around or tag in AROUND or (tag == "header" and not article) or bool(names and AROUND_NAMES.search(names))
+        header = tag == "header" or bool(HEADER_NAMES.search(names))
+        surrounds = tag in AROUND or (header and not article) or bool(AROUND_NAMES.search(names))
+        around = around or surrounds
+        article = tag in ARTICLE or (article and not surrounds)
         self.count += 1
         self.open.append((tag, self.count, hidden or tag in HIDDEN, around, article))
         self.opened[tag] += 1
@@ -99,6 +112,8 @@ class _Blocks(HTMLParser):
             self.close_from(next(i for i in range(len(self.open) - 1, 0, -1) if self.open[i][0] == tag))
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head()
         if not self.open[-1][2]:
             if not self.words:
                 self.at = self.open[-1]

@@ -275,6 +275,10 @@ def test_winnowing_finds_shared_passages(spark):
      f"T & U\n{PROSE} x\nEnd"),
     (f"<div class='sidebar'>{PROSE}</div><div><p>{PROSE}</p><p>Short.</p><p>{PROSE}</p></div><div id=comments>{PROSE}</div>",
      f"{PROSE}\nShort.\n{PROSE}"),
+    (f"<html><head><meta charset=utf-8><title>T</title><body><article><p>{PROSE}</article>", PROSE),
+    (f"<head><title>T</title><p>{PROSE}</p><p>{PROSE}</p>", f"{PROSE}\n{PROSE}"),
+    (f"<main><div class=header><p>{PROSE}</p></div><p>{PROSE}</p><div class=comments><p>{PROSE} {PROSE} {PROSE}</p></div></main>",
+     f"{PROSE}\n{PROSE}"),
     ("", ""), ("<script>var a='<p>';</script>", "")])
 def test_main_text_of_pages(html, expected):
     assert html_extraction.main_text(html) == expected
