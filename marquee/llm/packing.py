@@ -12,10 +12,12 @@ pieces of each length and deals them to the planned places.
 
 from __future__ import annotations
 
+import json
 import os
 from array import array
 from collections.abc import Iterator
 from functools import cache
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -31,38 +33,25 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 
 #: How byte-level BPE cuts a text before merging; no token spans two of these pieces.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"
-#: Bytes of word ids that a worker remembers before it starts afresh.
-REMEMBERED = 96 << 20
 
 
-class _Encoder(dict):
-    """Token ids by word, as little-endian unsigned 32-bit numbers; made when first asked for."""
-
-    def __init__(self, path: str):
-        import regex
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.words = regex.compile(SPLIT).findall
-        self.held = 0
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self[word] = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-        self.held += len(ids) + 4 * len(word) + 100
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        if self.held > REMEMBERED:
-            self.clear()
-            self.held = 0
-        return b"".join(map(self.__getitem__, self.words(text)))
+@cache
+def _encoder(path: str):
+    """The encoding that a tokenizer file describes, once per worker process.
 
+    The file spells each byte of a token as one character: a printable one as
+    itself, the others in order as the characters from 256 on. Added tokens,
+    such as the end of a text, are found in texts as the tokenizer finds them.
+    """
+    import tiktoken
 
-@cache
-def _encoder(path: str) -> _Encoder:
-    """One encoder per worker process, which serves many tasks."""
-    return _Encoder(path)
+    described = json.loads(Path(path).read_text(encoding="utf-8"))
+    added = {t["content"]: t["id"] for t in described["added_tokens"]}
+    shown = [b for b in range(256) if chr(b).isprintable() and b != ord(" ")]
+    others = sorted(set(range(256)) - set(shown))
+    byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(others)}
+    ranks = {bytes(map(byte.__getitem__, token)): i for token, i in described["model"]["vocab"].items() if token not in added}
+    return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, window: int = WINDOW) -> DataFrame:
@@ -73,12 +62,12 @@ def token_pieces(docs: DataFrame, tokenizer: str, window: int = WINDOW) -> DataF
     leaves the separator alone. Other columns of ``docs`` are not kept.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = _encoder(tokenizer), np.array([SEPARATOR], "<u4").tobytes()
+        encode = _encoder(tokenizer).encode
         for batch in batches:
             rows: list[list] = [[], [], [], [], []]
             held = 0
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encoder.encode(text.as_py() or "") + end
+                ids = array("I", [*encode(text.as_py() or "", allowed_special="all"), SEPARATOR]).tobytes()
                 for at in range(0, len(ids), 4 * window):
                     piece = ids[at:at + 4 * window]
                     for column, value in zip(rows, (doc_id.as_py(), at // 4, len(piece) // 4, piece, len(ids) // 4)):

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.batches import flat_words, portions
-from marquee.llm.columns import shuffled
+from marquee.llm.columns import shuffled, unused
 from marquee.sources.storage import materialize
 
 WINDOW = 13
@@ -35,9 +35,6 @@ ROW_KEYS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 #: Bytes of a row that are merged at a time.
 BLOCK = 1 << 13
 
-_NULL_ID = -(1 << 63)
-
-
 def window_hashes(texts: pa.Array, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, row and first word of every window; words are split at ASCII white space."""
     from xxhash import xxh3_64_intdigest
@@ -151,7 +148,8 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, bits: int = SKETCH_B
                     [pa.array(ids), part["content"].take(pa.array(rows)), pa.array(at.astype(np.int32)),
                      pa.array(hashes.view(np.int64), mask=known)], ["id", "content", "at", "hash"])
 
-    found = materialize(_identified(docs).mapInArrow(select, "id bigint, content int, at int, hash bigint"), "windows")
+    found = materialize(docs.select(_id().alias("id"), F.hash("text").alias("content"), "text").mapInArrow(
+        select, "id bigint, content int, at int, hash bigint"), "windows")
     first = F.min("id").over(Window.partitionBy("hash"))
     compared = found.where(F.col("hash").isNotNull()).withColumn("first", first).where(F.col("id") > F.col("first"))
     decided = found.where(F.col("hash").isNull())
@@ -159,8 +157,8 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, bits: int = SKETCH_B
             .groupBy("id", "content").agg(F.collect_list("at").alias("starts")))
 
 
-def _identified(docs: DataFrame) -> DataFrame:
-    return docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_NULL_ID)).alias("id"), F.hash("text").alias("content"), "text")
+def _id() -> Column:
+    return F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-(1 << 63)))
 
 
 def without_windows(text: Column, starts: Column, window: int = WINDOW) -> Column:
@@ -194,12 +192,11 @@ def remove_repeated_passages(docs: DataFrame, into: str = "passages", window: in
     space; a null text has none. Documents that share an id don't take words
     from each other. A null ``doc_id`` counts as the smallest.
     """
-    found = repeated_windows(docs, window, bits).select(*(F.col(c).alias(f"_found_{c}") for c in ("id", "content", "starts")))
-    names = docs.columns
-    same = (F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_NULL_ID)) == F.col("_found_id")) & (
-        F.hash("text") == F.col("_found_content"))
-    cut = without_windows(F.col("text"), F.col("_found_starts"), window)
-    return docs.join(shuffled(found), same, "left").select(*[F.col(f"`{c}`") for c in names if c != into], cut.alias(into))
+    key, content, starts = unused(docs, "id", "content", "starts")
+    found = repeated_windows(docs, window, bits).toDF(key, content, starts)
+    same = (_id() == F.col(key)) & (F.hash("text") == F.col(content))
+    return (docs.join(shuffled(found), same, "left").withColumn(into, without_windows(F.col("text"), F.col(starts), window))
+            .drop(*{key, content, starts} - {into}))
 
 
 def document_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -116,11 +116,10 @@ def test_shards_move_only_into_changed_subtrees(spark):
 def test_packed_pieces_restore_every_text(spark):
     from tokenizers import Tokenizer
 
-    texts = ["", PROSE, PROSE * 90, "  two  spaces \n\n end ", "<|endoftext|> is text here", "naïve 東京 ½ test"]
+    texts = ["", PROSE, PROSE * 90, "  two  spaces \n\n end ", "<|endoftext|> is one token<|endoftext|>", "naïve 東京 ½ test"]
     path = packing.default_tokenizer()
     rows = packing.pack_pieces(packing.token_pieces(documents(spark, *texts), path)).collect()
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     for i, text in enumerate(texts):
         own = sorted((r for r in rows if r["doc_id"] == i), key=lambda r: r["start"])
         ids = np.frombuffer(b"".join(bytes(r["ids"]) for r in own), "<u4").tolist()
