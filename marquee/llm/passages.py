@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 from marquee.llm.batches import flat_words, portions
 from marquee.llm.columns import shuffled, unused
-from marquee.sources.storage import materialize
 
 WINDOW = 13
 #: Cells in each row of the sketch, as a power of two, and the multipliers that make its rows.
@@ -34,6 +33,8 @@ SKETCH_BITS = 28
 ROW_KEYS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 #: Bytes of a row that are merged at a time.
 BLOCK = 1 << 13
+#: Text whose windows are held at once, beside the sketch.
+TEXT_BYTES = 4 << 20
 
 def window_hashes(texts: pa.Array, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, row and first word of every window; words are split at ASCII white space."""
@@ -88,7 +89,7 @@ def repeated_cells(docs: DataFrame, window: int = WINDOW, bits: int = SKETCH_BIT
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketch = Sketch(bits)
         for batch in batches:
-            for start, end in portions(batch["text"]):
+            for start, end in portions(batch["text"], TEXT_BYTES):
                 sketch.add(window_hashes(batch["text"][start:end], window)[0])
         once, again = sketch.once.reshape(-1, BLOCK), sketch.again.reshape(-1, BLOCK)
         for part in np.array_split(np.flatnonzero(once.any(axis=1)), 16):
@@ -120,41 +121,44 @@ def repeated_cells(docs: DataFrame, window: int = WINDOW, bits: int = SKETCH_BIT
 def repeated_windows(docs: DataFrame, window: int = WINDOW, bits: int = SKETCH_BITS) -> DataFrame:
     """Where windows start that also start in a document with a smaller id.
 
-    Returns ``id, content, starts``, at most one row per document: its id (a
-    null id counts as the smallest), a hash of its text, and word numbers.
+    Returns ``id, tag, starts``, at most one row per document: its id (a null id
+    counts as the smallest), 16 bits of its text's hash, which tell documents of
+    one id apart, and word numbers.
 
     A task that sees a window in several documents decides it for all but the
-    first of them. So a passage in a third of all documents leaves each task
-    once, and no group of equal windows grows with its copies.
+    first of them; these travel under a key of their own. So a passage in a
+    third of all documents leaves each task once, and no group of equal windows
+    grows with its copies.
     """
     seen = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, window, bits))
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, end in portions(batch["text"]):
-                part = batch.slice(start, end - start)
-                hashes, rows, at = window_hashes(part["text"], window)
+            ids, tags = (batch[c].to_numpy() for c in ("id", "tag"))
+            for start, end in portions(batch["text"], TEXT_BYTES):
+                hashes, rows, at = window_hashes(batch["text"][start:end], window)
                 maybe = np.ones(len(hashes), bool)
                 for plane, key in zip(seen.value, ROW_KEYS):
                     maybe[maybe] = _get(plane, (hashes[maybe] * key) >> np.uint64(64 - bits))
-                hashes, rows, at = hashes[maybe], rows[maybe], at[maybe]
-                ids = part["id"].to_numpy()[rows]
-                order = np.lexsort((ids, hashes))
+                hashes, rows, at = hashes[maybe], rows[maybe] + start, at[maybe]
+                order = np.lexsort((ids[rows], hashes))
                 new = np.diff(hashes[order], prepend=~hashes[order][:1]) != 0
-                smallest = np.empty(len(ids), np.int64)
-                smallest[order] = ids[order][np.flatnonzero(new)][np.cumsum(new) - 1]
-                known = ids > smallest
+                smallest = np.empty(len(rows), np.int64)
+                smallest[order] = ids[rows][order][np.flatnonzero(new)][np.cumsum(new) - 1]
+                own, place = ids[rows], at << 16 | tags[rows]
+                known = own > smallest
+                hashes[known] = np.stack([own, place])[:, known].astype(np.uint64).T @ ROW_KEYS
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids), part["content"].take(pa.array(rows)), pa.array(at.astype(np.int32)),
-                     pa.array(hashes.view(np.int64), mask=known)], ["id", "content", "at", "hash"])
+                    [pa.array(own), pa.array(np.where(known, ~place, place)), pa.array(hashes.view(np.int64))], ["id", "place", "hash"])
 
-    found = materialize(docs.select(_id().alias("id"), F.hash("text").alias("content"), "text").mapInArrow(
-        select, "id bigint, content int, at int, hash bigint"), "windows")
-    first = F.min("id").over(Window.partitionBy("hash"))
-    compared = found.where(F.col("hash").isNotNull()).withColumn("first", first).where(F.col("id") > F.col("first"))
-    decided = found.where(F.col("hash").isNull())
-    return (compared.select("id", "content", "at").unionByName(decided.select("id", "content", "at"))
-            .groupBy("id", "content").agg(F.collect_list("at").alias("starts")))
+    tag = F.pmod(F.hash("text"), F.lit(1 << 16)).cast("bigint")
+    found = docs.select(_id().alias("id"), tag.alias("tag"), "text").mapInArrow(select, "id bigint, place bigint, hash bigint")
+    open_ids = F.when(F.col("place") >= 0, F.col("id"))  # a negative place is decided
+    place = F.when(F.col("place") >= 0, F.col("place")).otherwise(F.bitwise_not("place"))
+    return (found.withColumn("first", F.min(open_ids).over(Window.partitionBy("hash")))
+            .where((F.col("place") < 0) | (F.col("id") > F.col("first")))
+            .groupBy("id", (place % (1 << 16)).alias("tag"))
+            .agg(F.collect_list(F.shiftright(place, 16).cast("int")).alias("starts")))
 
 
 def _id() -> Column:
@@ -192,11 +196,11 @@ def remove_repeated_passages(docs: DataFrame, into: str = "passages", window: in
     space; a null text has none. Documents that share an id don't take words
     from each other. A null ``doc_id`` counts as the smallest.
     """
-    key, content, starts = unused(docs, "id", "content", "starts")
-    found = repeated_windows(docs, window, bits).toDF(key, content, starts)
-    same = (_id() == F.col(key)) & (F.hash("text") == F.col(content))
+    key, tag, starts = unused(docs, "id", "tag", "starts")
+    found = repeated_windows(docs, window, bits).toDF(key, tag, starts)
+    same = (_id() == F.col(key)) & (F.pmod(F.hash("text"), F.lit(1 << 16)) == F.col(tag))
     return (docs.join(shuffled(found), same, "left").withColumn(into, without_windows(F.col("text"), F.col(starts), window))
-            .drop(*{key, content, starts} - {into}))
+            .drop(*{key, tag, starts} - {into}))
 
 
 def document_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
