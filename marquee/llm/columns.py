@@ -23,16 +23,6 @@ def shuffled(table: DataFrame) -> DataFrame:
     return table.hint("merge")
 
 
-def unused(table: DataFrame, *names: str) -> list[str]:
-    """``names``, each with as many underscores in front as keep it apart from the table's columns."""
-    taken = {c.lower() for c in table.columns}
-
-    def free(name: str) -> str:
-        return free(f"_{name}") if name.lower() in taken else name
-
-    return [free(name) for name in names]
-
-
 def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 

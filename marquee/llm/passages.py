@@ -25,7 +25,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.batches import flat_words, portions
-from marquee.llm.columns import shuffled, unused
+from marquee.llm.columns import shuffled
+from marquee.operators.relational import unused
 
 WINDOW = 13
 #: Cells in each row of the sketch, as a power of two, and the multipliers that make its rows.
