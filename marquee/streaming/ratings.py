@@ -25,7 +25,8 @@ def ratings_stream(spark: SparkSession, path: str, files_per_batch: int | None =
     return file_stream(spark, path, RATINGS_SCHEMA, files_per_batch)
 
 
-def _run(query_builder, state: str) -> None:
+def run_to_end(query_builder, state: str) -> None:
+    """Run a stream over all input there is, keeping its progress under ``state``."""
     query = (query_builder
              .option("checkpointLocation", f"{state}/checkpoint")
              .trigger(availableNow=True)
@@ -52,7 +53,7 @@ def run_rating_histogram(spark: SparkSession, source: str, state: str,
         *[F.count_if((F.col("rating") == F.lit(v)) & user).alias(c)
           for v, c in zip(STAR_VALUES, STAR_COLUMNS)])
     table = BatchTable(f"{state}/table", HISTOGRAM_SCHEMA, latest_per_key(["movieId"]))
-    _run(counts.writeStream.outputMode("update").foreachBatch(table.writer()), state)
+    run_to_end(counts.writeStream.outputMode("update").foreachBatch(table.writer()), state)
     return table.read(spark)
 
 
@@ -87,7 +88,7 @@ def run_daily_rating_counts(spark: SparkSession, source: str, state: str,
     """
     parts = BatchTable(f"{state}/parts", DAILY_SCHEMA, _sum_parts)
     stream = ratings_stream(spark, source, files_per_batch)
-    _run(stream.writeStream.foreachBatch(parts.writer(_daily_parts)), state)
+    run_to_end(stream.writeStream.foreachBatch(parts.writer(_daily_parts)), state)
     per_user = _sum_parts(parts.read(spark))  # one row per day and user
     days = per_user.groupBy("day").agg(
         F.sum("rows").cast("bigint").alias("rows"), F.sum("votes").cast("bigint").alias("votes"),
