@@ -6,9 +6,10 @@ times; computing it into its own column first keeps every projection small
 enough for whole-stage code generation, and the optimizer does not merge a
 non-trivial column back into a projection that uses it more than once.
 
-With ``strict``, a row whose text is there but can't be read fails the job when
-that row is computed, and the error names the column and the text. No extra pass
-over the table is needed.
+Text without an amount or a date gives NULL. With ``strict``, an amount or date
+that is found but has no value, such as the 39th of July, fails the job when its
+row is computed, and the error names the column and the text. No extra pass over
+the table is needed.
 """
 
 from __future__ import annotations
@@ -19,12 +20,12 @@ from pyspark.sql import functions as F
 from marquee.functions import text as T
 
 
-def _readable(value: Column, src: str, strict: bool) -> Column:
-    """``value``, or an error where it is NULL although ``src`` isn't."""
+def _readable(value: Column, found: str, src: str, strict: bool) -> Column:
+    """``value``, or an error where it is NULL although something was ``found``."""
     if not strict:
         return value
     error = F.raise_error(F.concat(F.lit(f"column {src} holds text that cannot be read: "), F.col(src)))
-    return F.when(value.isNotNull() | F.col(src).isNull(), value).otherwise(error)
+    return F.when(value.isNotNull() | F.col(found).isNull(), value).otherwise(error)
 
 
 def normalize_money(df: DataFrame, src: str, out: str,
@@ -35,7 +36,7 @@ def normalize_money(df: DataFrame, src: str, out: str,
     if strip_citation_marks:
         t = T.strip_citations(t)
     return (df.withColumn(tmp, T.extract_money_text(t))
-              .withColumn(out, _readable(T.money_value(F.col(tmp)), src, strict))
+              .withColumn(out, _readable(T.money_value(F.col(tmp)), tmp, src, strict))
               .drop(tmp))
 
 
@@ -43,7 +44,7 @@ def normalize_release_date(df: DataFrame, src: str, out: str, strict: bool = Fal
     """Add ``out``: the leftmost date found in the free text of ``src``."""
     tmp = f"__{out}_found"
     return (df.withColumn(tmp, F.regexp_substr(F.col(src), F.lit(T.DATE_ANY)))
-              .withColumn(out, _readable(T.date_from_match(F.col(tmp)), src, strict))
+              .withColumn(out, _readable(T.date_from_match(F.col(tmp)), tmp, src, strict))
               .drop(tmp))
 
 

@@ -39,11 +39,11 @@ def test_summaries(spark, votes, job, expected):
     assert found == expected
 
 
-def test_strict_parsing_stops_at_unreadable_text(spark):
-    rows = spark.createDataFrame([("$2 million", "July 1990"), (None, None)], "money string, day string")
+def test_strict_parsing_stops_at_found_values_without_a_meaning(spark):
+    rows = spark.createDataFrame([("$2 million", "July 1990"), ("£3 million", "soon"), (None, None)], "money string, day string")
     read = normalize_release_date(normalize_money(rows, "money", "m", strict=True), "day", "d", strict=True)
-    assert {(r["m"], r["d"]) for r in read.collect()} == {(2e6, dt.date(1990, 7, 1)), (None, None)}
-    odd = spark.createDataFrame([("a lot", "soon")], "money string, day string")
+    assert [(r["m"], r["d"]) for r in read.collect()] == [(2e6, dt.date(1990, 7, 1)), (None, None), (None, None)]
+    odd = spark.createDataFrame([("$1,234.567.890", "July 39, 1990")], "money string, day string")
     assert normalize_money(odd, "money", "m").first()["m"] is None
     for strict in (normalize_money(odd, "money", "m", strict=True), normalize_release_date(odd, "day", "d", strict=True)):
         with pytest.raises(Exception, match="cannot be read"):
