@@ -59,27 +59,27 @@ def eligible_records(records: DataFrame) -> DataFrame:
     return with_film_id(film_records(parse_records(records)))
 
 
-def first_ids(eligible: DataFrame) -> DataFrame:
-    """Per film id (NULL ids form one group): the smallest ``rec_ord`` and
-    the group size -- ``imdb_id, rec_ord, group_size``.
+def first_ids(eligible: DataFrame, latest: bool = False) -> DataFrame:
+    """Per film id (NULL ids form one group): the smallest ``rec_ord``, or with
+    ``latest`` the largest, and the group size -- ``imdb_id, rec_ord, group_size``.
 
     A hash aggregate over plain numbers with map-side partial aggregation, so
     a film id (or the NULL group) holding a third of all records costs one
     buffered row per task.
     """
     return eligible.groupBy("imdb_id").agg(
-        F.min("rec_ord").alias("rec_ord"), F.count(F.lit(1)).alias("group_size"))
+        (F.max if latest else F.min)("rec_ord").alias("rec_ord"), F.count(F.lit(1)).alias("group_size"))
 
 
-def first_per_film(records: DataFrame) -> DataFrame:
-    """The first film record per film id in file order, parsed:
+def first_per_film(records: DataFrame, latest: bool = False) -> DataFrame:
+    """The first (or ``latest``) film record per film id in file order, parsed:
     ``imdb_id, rec_ord, payload, rec, group_size``.
 
     The kept record numbers are joined back to the raw records on
     ``rec_ord`` (unique, so the join has no hot key) and stored: whatever is
     derived from them reads only the kept payloads.
     """
-    ids = first_ids(eligible_records(records))
+    ids = first_ids(eligible_records(records), latest)
     kept = records.select("rec_ord", "payload").join(ids, "rec_ord")
     return parse_records(materialize(kept, "first-records")).select("imdb_id", "rec_ord", "payload", "rec", "group_size")
 
@@ -186,9 +186,9 @@ TYPED_RECORD_COLUMNS = (["imdb_id", "rec_ord"] + list(RECORD_TEXT_FIELDS.values(
                         + list(RECORD_LIST_FIELDS.values()))
 
 
-def clean_records(records: DataFrame) -> DataFrame:
-    """Raw ``rec_ord, payload`` records -> one typed row per film id."""
-    first = first_per_film(records)
+def clean_records(records: DataFrame, latest: bool = False) -> DataFrame:
+    """Raw ``rec_ord, payload`` records -> one typed row per film id, from its first or ``latest`` record."""
+    first = first_per_film(records, latest)
     return typed_records(first, sparse_fields(first))
 
 
