@@ -21,6 +21,7 @@ def portions(texts: pa.Array, most: int = TEXT_BYTES) -> Iterator[tuple[int, int
         end = max(start + 1, int(np.searchsorted(ends, before + most, "right")))
         yield start, end
         start = end
+        pa.default_memory_pool().release_unused()  # freed arrays would otherwise stay with the worker
 
 
 def flat_words(split: pa.ListArray) -> tuple[pa.Array, np.ndarray]:

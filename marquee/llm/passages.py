@@ -35,7 +35,7 @@ ROW_KEYS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 #: Bytes of a row that are merged at a time.
 BLOCK = 1 << 13
 #: Text whose windows are held at once, beside the sketch.
-TEXT_BYTES = 4 << 20
+TEXT_BYTES = 2 << 20
 
 def window_hashes(texts: pa.Array, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, row and first word of every window; words are split at ASCII white space."""
