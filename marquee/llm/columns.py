@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,28 @@ from pyspark.sql import functions as F
 SLICE_BITS = 10
 
 
+def extras_apart(*own: str):
+    """Make an operator pass on columns that it doesn't know, whatever their names.
+
+    While it works, all columns but ``own`` and those named in its arguments have
+    names that nothing clashes with. Afterwards they have their own again, except
+    where the operator adds a column of that name.
+    """
+    def decorate(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @wraps(operator)
+        def run(docs: DataFrame, *args, **kwargs) -> DataFrame:
+            known = {*own, *(a for a in (*args, *kwargs.values()) if isinstance(a, str))}
+            apart = {c: f"other column {i}" for i, c in enumerate(docs.columns) if c not in known}
+            done = operator(docs.toDF(*[apart.get(c, c) for c in docs.columns]), *args, **kwargs)
+            names = {new: old for old, new in apart.items() if old not in done.columns}
+            return done.select(*[F.col(f"`{c}`").alias(names.get(c, c)) for c in done.columns
+                                 if c in names or c not in apart.values()])
+
+        return run
+
+    return decorate
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row, however often
     ``body`` uses it (also inside nested lambdas)."""

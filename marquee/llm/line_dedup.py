@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.columns import let, running, shuffled, text_or_empty
+from marquee.llm.columns import extras_apart, let, running, shuffled, text_or_empty
 from marquee.sources.storage import materialize
 
 #: In shorter lines one changed word changes what is said, so only equal ones match.
@@ -165,6 +165,7 @@ def line_decisions(docs: DataFrame) -> DataFrame:
                        "repeated-lines")
 
 
+@extras_apart("doc_id", "text")
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """The documents without lines that repeat earlier ones; other columns are unchanged.
 

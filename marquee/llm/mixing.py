@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.columns import running_total, text_or_empty
+from marquee.operators.relational import unused
 from marquee.sources.storage import materialize
 
 LEVELS = ("domain", "lang", "source")
@@ -95,7 +96,7 @@ def full_epoch_budget(leaves: DataFrame, weights: dict[str, float], epochs: floa
 
 def mix(docs: DataFrame, budget: float | None, weights: dict[str, float], epochs: float = 1.0,
         domain: Column | None = None, tokens: Column | None = None, seed: int = SEED) -> DataFrame:
-    """Add ``copies``: how often the mix takes each document; those it doesn't take are left out.
+    """Add ``form``, the document's domain, and ``copies``: how often the mix takes it; those it doesn't take are left out.
 
     ``docs`` has ``doc_id, text, lang, source``; null levels count as an empty
     name. ``budget`` is a share of all tokens; without one, the mix is as small
@@ -104,9 +105,9 @@ def mix(docs: DataFrame, budget: float | None, weights: dict[str, float], epochs
     share an id are taken or left together.
     """
     levels = {"domain": domain if domain is not None else text_form(), "lang": F.col("lang"), "source": F.col("source")}
-    named = {f"_{k}": F.coalesce(v.cast("string"), F.lit("")) for k, v in levels.items()}
+    named = [F.coalesce(v.cast("string"), F.lit("")) for v in levels.values()]
     rows = materialize(docs.select(
-        "doc_id", *[v.alias(k) for k, v in zip(LEVELS, named.values())],
+        "doc_id", *[v.alias(k) for k, v in zip(LEVELS, named)],
         (tokens if tokens is not None else estimated_tokens()).alias("tokens")), "mix-rows")
     leaves = materialize(rows.groupBy(*LEVELS).agg(F.sum("tokens").alias("tokens")), "mix-leaves")
     amount = (full_epoch_budget(leaves, weights, epochs) if budget is None
@@ -115,18 +116,19 @@ def mix(docs: DataFrame, budget: float | None, weights: dict[str, float], epochs
         *LEVELS, F.floor(F.col("budget") / F.col("tokens")).alias("rounds"),
         (F.col("budget") % F.col("tokens")).alias("rest")), "mix-budgets")
 
-    def order(key: Column) -> Column:
-        return F.xxhash64(F.lit(seed), F.col("rounds"), key)
+    def order(rounds: str = "rounds") -> Column:
+        return F.xxhash64(F.lit(seed), F.col(rounds), F.col("doc_id"))
 
     # The seeded order is that of a hash, so a prefix is all below the hash of its last document.
-    ordered = rows.join(budgets, list(LEVELS)).withColumn("_order", order(F.col("doc_id")))
+    ordered = rows.join(budgets, list(LEVELS)).withColumn("_order", order())
     taken = running_total(ordered, list(LEVELS), "_order", ["doc_id"], "tokens", "_before").where("_before < rest")
     cuts = materialize(budgets.join(taken.groupBy(*LEVELS).agg(F.max("_order").alias("cut")), list(LEVELS), "left")
-                       .select(*[F.col(c).alias(f"_{c}") for c in LEVELS], "rounds", "cut"), "mix-cuts")
-    copies = F.col("rounds") + F.coalesce(order(F.col("doc_id")) <= F.col("cut"), F.lit(False)).cast("bigint")
-    others = [c for c in docs.columns if c != "copies"]
-    return (docs.select(*others).withColumns(named).join(cuts, list(named))
-            .select(*others, F.col("_domain").alias("_form"), copies.alias("copies")).where("copies > 0"))
+                       .select(*LEVELS, "rounds", "cut"), "mix-cuts")
+    *free, rounds, cut = unused(docs, *LEVELS, "rounds", "cut")
+    copies = F.col(rounds) + F.coalesce(order(rounds) <= F.col(cut), F.lit(False)).cast("bigint")
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("copies", "form")]
+    return (docs.withColumns(dict(zip(free, named))).join(cuts.toDF(*free, rounds, cut), free)
+            .select(*others, F.col(free[0]).alias("form"), copies.alias("copies")).where("copies > 0"))
 
 
 #: Long reads and English count twice among their siblings; sources count alike.
@@ -137,4 +139,4 @@ def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A training mix as large as the corpus: which documents it takes, and how many times."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text", "lang", "source")
     return mix(docs, 1.0, DOCUMENT_WEIGHTS, epochs=4).select(
-        "doc_id", F.col("_form").alias("domain"), "lang", "source", estimated_tokens().alias("tokens"), "copies")
+        "doc_id", F.col("form").alias("domain"), "lang", "source", estimated_tokens().alias("tokens"), "copies")

@@ -57,31 +57,37 @@ def _encoder(path: str):
 def token_pieces(docs: DataFrame, tokenizer: str, window: int = WINDOW) -> DataFrame:
     """Cut every document's ids, closed by the separator id, into whole windows and a rest.
 
-    Returns ``doc_id, start, length, ids, doc_tokens``; ``ids`` holds
+    Returns ``doc_id, copy, start, length, ids, doc_tokens``; ``ids`` holds
     little-endian unsigned 32-bit ids. A null text counts as empty and so
     leaves the separator alone. Other columns of ``docs`` are not kept.
+
+    ``copy`` numbers the rows, not gapless: the pieces of repeated rows stay
+    apart. Store the pieces before using the number twice. A text that follows
+    its own copy is not encoded again.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoder(tokenizer).encode
         for batch in batches:
-            rows: list[list] = [[], [], [], [], []]
-            held = 0
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = array("I", [*encode(text.as_py() or "", allowed_special="all"), SEPARATOR]).tobytes()
+            rows: list[list] = [[] for _ in names]
+            held, last, ids = 0, None, b""
+            for doc_id, copy, text in zip(batch["doc_id"], batch["copy"], batch["text"]):
+                text = text.as_py() or ""
+                if text != last:
+                    ids, last = array("I", [*encode(text, allowed_special="all"), SEPARATOR]).tobytes(), text
                 for at in range(0, len(ids), 4 * window):
                     piece = ids[at:at + 4 * window]
-                    for column, value in zip(rows, (doc_id.as_py(), at // 4, len(piece) // 4, piece, len(ids) // 4)):
+                    for column, value in zip(rows, (doc_id.as_py(), copy.as_py(), at // 4, len(piece) // 4, piece, len(ids) // 4)):
                         column.append(value)
                     held += len(piece)
                 if held > 16 << 20:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(rows, types)], names)
-                    rows, held = [[], [], [], [], []], 0
+                    rows, held = [[] for _ in names], 0
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(rows, types)], names)
 
-    names = ["doc_id", "start", "length", "ids", "doc_tokens"]
-    types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64()]
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        cut, "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint")
+    names = ["doc_id", "copy", "start", "length", "ids", "doc_tokens"]
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64()]
+    return docs.select(F.col("doc_id").cast("bigint"), F.monotonically_increasing_id().alias("copy"), "text").mapInArrow(
+        cut, "doc_id bigint, copy bigint, start bigint, length bigint, ids binary, doc_tokens bigint")
 
 
 def combinations(window: int, histogram: np.ndarray) -> np.ndarray:
@@ -168,7 +174,7 @@ def packing_plan(histogram: np.ndarray, window: int = WINDOW) -> list[tuple[tupl
 def pack_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     """Give each piece its sequence and its offset there.
 
-    ``pieces`` needs ``doc_id, start, length`` with lengths from 1 to
+    ``pieces`` needs ``doc_id, copy, start, length`` with lengths from 1 to
     ``window``; its other columns are kept. It should be a stored table, as it
     is read three times. Adds ``sequence_id`` and ``offset``.
     """
@@ -201,8 +207,8 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
 
     pieces = pieces.drop("sequence_id", "offset")
     ranked = running_total(
-        pieces.withColumns({"_order": F.xxhash64("doc_id", "start"), "_one": F.lit(1).cast("bigint")}),
-        ["length"], "_order", ["doc_id", "start"], "_one", "_rank").drop("_order", "_one")
+        pieces.withColumns({"_order": F.xxhash64("doc_id", "start", "copy"), "_one": F.lit(1).cast("bigint")}),
+        ["length"], "_order", ["doc_id", "start", "copy"], "_one", "_rank").drop("_order", "_one")
     ranked = ranked.select(*pieces.columns, "_rank")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
     return ranked.mapInArrow(deal, f"{schema}, sequence_id bigint, offset bigint")

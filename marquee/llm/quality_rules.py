@@ -1,8 +1,8 @@
 """Rules that reject unusable documents and strip lines a host repeats.
 
 Two rules look at a document alone: it is too short, or mostly made of
-repeated phrases. The third compares documents: a line found in many different
-documents of one host is boilerplate, such as a licence note. It is removed,
+repeated phrases. The third compares documents: a line found in a large share of
+the different documents of one host is boilerplate, such as a licence note. It is removed,
 and a document left with little else is rejected.
 
 Copies of one document are no evidence of boilerplate. A line therefore counts
@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.columns import row_key, shuffled
+from marquee.llm.columns import extras_apart, row_key, shuffled
 from marquee.llm.simhash import text_groups
 from marquee.sources.storage import materialize
 
@@ -28,8 +28,11 @@ SPACES = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 LEAST_WORDS = 50
 MOST_REPEATED = 0.5
-#: A line in more different documents of a host than this is boilerplate.
-MOST_DOCUMENTS = 100
+#: A line in more than this share of a host's different documents is boilerplate, on small hosts from this number on.
+MOST_SHARE = 0.05
+LEAST_DOCUMENTS = 10
+#: Shorter lines, such as headings, give a text its form and stay however common they are.
+LEAST_LINE_WORDS = 4
 #: A document must keep this share of its words.
 LEAST_LEFT = 0.3
 
@@ -91,10 +94,10 @@ def _counted(docs: DataFrame, host: str) -> DataFrame:
         + ", ".join(f"{c} bigint" for c in _COUNTS) + ", lines array<struct<line: bigint, words: bigint>>")
 
 
-def _in_many(lines: DataFrame, unit: str) -> DataFrame:
-    """``_host, line`` of the lines that more than ``MOST_DOCUMENTS`` different values of ``unit`` have."""
+def _in_many(lines: DataFrame, unit: str, limits: DataFrame) -> DataFrame:
+    """``_host, line`` of the lines that at least ``limit`` different values of ``unit`` have."""
     return (lines.select("_host", "line", unit).distinct().groupBy("_host", "line").agg(F.count(F.lit(1)).alias("n"))
-            .where(F.col("n") > MOST_DOCUMENTS).select("_host", "line"))
+            .where(F.col("n") >= LEAST_DOCUMENTS).join(limits, "_host").where(F.col("n") > F.col("limit")).select("_host", "line"))
 
 
 def boilerplate_lines(docs: DataFrame, counted: DataFrame) -> DataFrame:
@@ -103,15 +106,18 @@ def boilerplate_lines(docs: DataFrame, counted: DataFrame) -> DataFrame:
     A line in few different texts is in few groups as well, so only documents
     with a line in many are grouped, one of each text.
     """
-    lines = counted.select("_host", "_row", "_text", F.explode("lines.line").alias("line"))
-    frequent = materialize(_in_many(lines, "_text"), "frequent-lines")
+    limits = materialize(counted.select("_host", "_text").distinct().groupBy("_host").agg(F.greatest(
+        F.lit(LEAST_DOCUMENTS - 1), MOST_SHARE * F.count(F.lit(1))).alias("limit")), "host-limits")
+    long = F.filter("lines", lambda x: x["words"] >= LEAST_LINE_WORDS)
+    lines = counted.select("_host", "_row", "_text", F.explode(F.transform(long, lambda x: x["line"])).alias("line"))
+    frequent = materialize(_in_many(lines, "_text", limits), "frequent-lines")
     found = materialize(lines.join(frequent, ["_host", "line"]), "frequent-line-places")
     samples = materialize(found.groupBy("_text").agg(F.min("_row").alias("_row")).select("_row"), "frequent-line-texts")
     groups = materialize(text_groups(docs.select("doc_id", "text", row_key().alias("_row")).join(
         shuffled(samples), "_row", "left_semi")), "text-groups")
     grouped = found.select("_host", "line", "_text").distinct().join(
         shuffled(groups.withColumnRenamed("content", "_text")), "_text")
-    return _in_many(grouped, "root")
+    return _in_many(grouped, "root", limits)
 
 
 def judge(docs: DataFrame, host: str = "source") -> DataFrame:
@@ -132,6 +138,7 @@ def judge(docs: DataFrame, host: str = "source") -> DataFrame:
             .drop("lines", "_host", "_text"))
 
 
+@extras_apart("doc_id", "text", "source")
 def usable_documents(docs: DataFrame, host: str = "source") -> DataFrame:
     """The documents that pass, without their boilerplate lines; other columns are unchanged."""
     names = docs.columns

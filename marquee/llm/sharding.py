@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.columns import let, running_total, text_or_empty
+from marquee.llm.columns import extras_apart, let, running_total, text_or_empty
 
 ROOT = "fleet"
 
@@ -78,6 +78,7 @@ def shard_of(path: Column) -> Column:
     return F.substring_index(path, "/", -1).cast("int")
 
 
+@extras_apart("doc_id")
 def shard_documents(docs: DataFrame, fleet: list[Shard], key: str = "doc_id") -> DataFrame:
     """Put every row on a shard, with a slot there that is gapless from 0.
 

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.columns import shuffled
+from marquee.llm.columns import extras_apart, shuffled
 from marquee.operators.graph import component_edges
 from marquee.sources.storage import materialize
 
@@ -195,6 +195,7 @@ def text_groups(docs: DataFrame) -> DataFrame:
     return own.join(rooted, "fingerprint").select("content", "root").distinct()
 
 
+@extras_apart("doc_id", "text")
 def one_per_group(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
     """The document with the smallest id of each group of near duplicates, all columns unchanged.
 

@@ -5,9 +5,9 @@ A text is cut into units, every run of ``GRAM`` units is hashed, and of every
 tie, together with its position. Two texts that share a passage of
 ``GRAM + WINDOW - 1`` units therefore share a kept hash.
 
-Units are words. They are single characters in texts below ``SHORT_CHARS``
-characters, whose few words would say too little, and in texts with less than
-a space every ``LONGEST_MEAN`` characters, as in scripts written without them.
+Units are words, in short texts and long ones alike, so that a note is found in
+a book that quotes it. They are single characters in texts with less than a space
+every ``LONGEST_MEAN`` characters, as in scripts written without them.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from marquee.llm.columns import let, text_or_empty
 
 GRAM = 4
 WINDOW = 8
-SHORT_CHARS = 200
 LONGEST_MEAN = 32
 
 #: Kept hashes are longs: 31 bits of hash above 32 bits that count down with the position.
@@ -30,8 +29,7 @@ def units(text: Column) -> Column:
     lowered = F.lower(text)
     characters = F.regexp_extract_all(lowered, F.lit("(?s)."), F.lit(0))
     return let(F.split(lowered, r"\s+"), lambda words: F.when(
-        (F.length(text) < SHORT_CHARS) | (F.size(words) * LONGEST_MEAN < F.length(text)), characters
-    ).otherwise(words))
+        F.size(words) * LONGEST_MEAN < F.length(text), characters).otherwise(words))
 
 
 def _grams(words: Column) -> Column:
