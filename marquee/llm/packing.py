@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.columns import running_total
+from marquee.llm.columns import running_total, shuffled
 from marquee.sources.storage import materialize
 
 WINDOW = 1024
@@ -57,26 +57,26 @@ def _encoder(path: str):
 def token_pieces(docs: DataFrame, tokenizer: str, window: int = WINDOW) -> DataFrame:
     """Cut every document's ids, closed by the separator id, into whole windows and a rest.
 
-    Returns ``doc_id, copy, start, length, ids, doc_tokens``; ``ids`` holds
+    Returns ``doc_id, copy, origin, start, length, ids, doc_tokens``; ``ids`` holds
     little-endian unsigned 32-bit ids. A null text counts as empty and so
     leaves the separator alone. Other columns of ``docs`` are not kept.
 
     ``copy`` numbers the rows, not gapless: the pieces of repeated rows stay
     apart. Store the pieces before using the number twice. A text that follows
-    its own copy is not encoded again.
+    its own copy is not encoded again, and ``origin`` is the first copy's number.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoder(tokenizer).encode
         for batch in batches:
             rows: list[list] = [[] for _ in names]
-            held, last, ids = 0, None, b""
+            held, last, ids, origin = 0, None, b"", 0
             for doc_id, copy, text in zip(batch["doc_id"], batch["copy"], batch["text"]):
-                text = text.as_py() or ""
+                text, copy = text.as_py() or "", copy.as_py()
                 if text != last:
-                    ids, last = array("I", [*encode(text, allowed_special="all"), SEPARATOR]).tobytes(), text
+                    ids, last, origin = array("I", [*encode(text, allowed_special="all"), SEPARATOR]).tobytes(), text, copy
                 for at in range(0, len(ids), 4 * window):
                     piece = ids[at:at + 4 * window]
-                    for column, value in zip(rows, (doc_id.as_py(), copy.as_py(), at // 4, len(piece) // 4, piece, len(ids) // 4)):
+                    for column, value in zip(rows, (doc_id.as_py(), copy, origin, at // 4, len(piece) // 4, piece, len(ids) // 4)):
                         column.append(value)
                     held += len(piece)
                 if held > 16 << 20:
@@ -84,10 +84,10 @@ def token_pieces(docs: DataFrame, tokenizer: str, window: int = WINDOW) -> DataF
                     rows, held = [[] for _ in names], 0
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(rows, types)], names)
 
-    names = ["doc_id", "copy", "start", "length", "ids", "doc_tokens"]
-    types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64()]
+    names = ["doc_id", "copy", "origin", "start", "length", "ids", "doc_tokens"]
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64()]
     return docs.select(F.col("doc_id").cast("bigint"), F.monotonically_increasing_id().alias("copy"), "text").mapInArrow(
-        cut, "doc_id bigint, copy bigint, start bigint, length bigint, ids binary, doc_tokens bigint")
+        cut, "doc_id bigint, copy bigint, origin bigint, start bigint, length bigint, ids binary, doc_tokens bigint")
 
 
 def combinations(window: int, histogram: np.ndarray) -> np.ndarray:
@@ -214,6 +214,18 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     return ranked.mapInArrow(deal, f"{schema}, sequence_id bigint, offset bigint")
 
 
+def packed_sequences(docs: DataFrame, tokenizer: str, window: int = WINDOW) -> DataFrame:
+    """All documents as pieces of training sequences, with their token ids.
+
+    Places are found without the ids. These join their places last, once for all
+    copies of a document that follow each other.
+    """
+    pieces = materialize(token_pieces(docs, tokenizer, window), "pieces")
+    ids = pieces.where(F.col("copy") == F.col("origin")).select("origin", "start", "ids")
+    return pack_pieces(pieces.drop("ids"), window).join(shuffled(ids), ["origin", "start"]).select(
+        "doc_id", "copy", "start", "length", "ids", "doc_tokens", "sequence_id", "offset")
+
+
 def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
