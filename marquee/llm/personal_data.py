@@ -1,15 +1,17 @@
 """Personal data in texts: by form, and by the contexts in which it occurs.
 
 Emails, IP addresses, card and phone numbers are found by their form. These
-entities are seeds. The words before them are lexical patterns, and every
-pattern also has instances that no form explains, such as a phone number in an
-unusual notation. Patterns and instances make a graph in which confidence
-spreads: a pattern is as good as its instances, an instance as good as its best
-pattern. What follows patterns of high confidence is personal data as well.
+entities are the seeds of a search by context. The words before them are lexical
+patterns, which also introduce identifiers that no form explains, such as phone
+numbers in an unusual notation. A pattern that mostly introduces personal data is
+trusted, and so are the identifiers after it. Wherever these occur again, they
+support further patterns, which lead to further identifiers in the next round.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,25 +28,35 @@ FORMS = {
 }
 KINDS = tuple(FORMS)
 IP_PARTS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$"
-#: A word with a digit that could be an identifier.
-CANDIDATE = r"(?<![\p{L}\p{N}])\p{L}*+\p{N}(?:[._@+:/-]?+[\p{L}\p{N}])*+"
-#: The last two words of a text, in its last characters.
-CONTEXT, CONTEXT_CHARS = r"(\S+\s+\S+)\s*$", 80
+#: What could be an identifier: a word with a digit, and digit groups after it, also in brackets.
+CANDIDATE = (r"(?<![\p{L}\p{N}])(?:\((?=\p{N}))?+\p{L}*+\p{N}"
+             r"(?:[._@+:/-]?+[\p{L}\p{N}]|(?<=\p{N})[\x20()-]{1,3}+\p{N})*+")
+#: The last two words of a text (or the only one), in its last characters.
+CONTEXT, CONTEXT_CHARS = r"(?<!\S)((?:\S++\s++)?\S++)\s*+$", 80
+
+
+class Search(NamedTuple):
+    """How far the search by context goes."""
 
-ROUNDS = 3
-LEAST_SEEDS = 5
-CONFIDENT = 0.8
-LEAST_LENGTH = 6
+    rounds: int = 3  # times that found identifiers support new patterns
+    least_support: float = 5  # different trusted identifiers that a pattern needs
+    confidence: float = 0.8  # share of trusted ones among all that a pattern introduces
+    least_length: int = 6  # characters of an identifier; years and small numbers are shorter
 
 
 def matches(text: Column, form: str) -> Column:
-    """All matches as ``start, end, value, before``; offsets count code points, ``before`` is the text since the last match."""
+    """All matches as ``start, end, value, before``; offsets count code points, ``before`` ends where the match starts."""
+    def before(found: Column, i: Column) -> Column:
+        # The two matches before this one are words of its context as well.
+        parts = [F.get(found[name], i - back) for back in (2, 1, 0) for name in ("gaps", "values")][:-1]
+        return F.right(F.concat_ws("", *[F.right(p, F.lit(CONTEXT_CHARS)) for p in parts]), F.lit(CONTEXT_CHARS))
+
     def located(found: Column) -> Column:
         sizes = F.transform(found["values"], lambda v, i: F.length(v) + F.length(F.get(found["gaps"], i)))
         return let(running(sizes, F.lit(0), lambda a, b: a + b), lambda ends: F.transform(
             found["values"], lambda v, i: F.struct(
                 (F.get(ends, i + 1) - F.length(v)).alias("start"), F.get(ends, i + 1).alias("end"), v.alias("value"),
-                F.right(F.get(found["gaps"], i), F.lit(CONTEXT_CHARS)).alias("before"))))
+                before(found, i).alias("before"))))
 
     return let(F.struct(F.regexp_extract_all(text, F.lit(form), F.lit(0)).alias("values"),
                         F.split(text, form, -1).alias("gaps")), located)
@@ -88,38 +100,45 @@ def spans_text(spans: Column) -> Column:
 
 
 def _context(before: Column) -> Column:
-    return F.lower(F.regexp_extract(before, CONTEXT, 1))
+    return F.translate(F.lower(F.regexp_extract(before, CONTEXT, 1)), "123456789", "0" * 9)
+
+
+def _instance(value: Column) -> Column:
+    """Names an identifier in any notation: only its letters and digits count."""
+    return F.xxhash64(F.lower(F.regexp_replace(value, r"[^\p{L}\p{N}]", "")))
 
 
-def confident_patterns(seeds: DataFrame, others: DataFrame) -> DataFrame:
+def confident_patterns(seeds: DataFrame, others: DataFrame, search: Search = Search()) -> DataFrame:
     """``pattern, rank`` of the contexts that introduce personal data of a kind.
 
     ``seeds`` has ``pattern, value, rank``, ``others`` has ``pattern, value``.
-    Confidence spreads ``ROUNDS`` times. Repeated occurrences count once.
+    A seed is trusted fully, any other identifier as much as the best pattern
+    before it. Repeated occurrences count once.
     """
-    known = seeds.where("pattern != ''").select("pattern", "rank", F.xxhash64("value").alias("instance")).distinct()
-    kinds = materialize(known.groupBy("pattern", "rank").agg(F.count(F.lit(1)).alias("seeds"))
-                        .where(F.col("seeds") >= LEAST_SEEDS), "pattern-seeds")
-    rest = others.where("pattern != ''").select("pattern", F.xxhash64("value").alias("instance")).distinct()
-    edges = materialize(rest.join(kinds, "pattern"), "pattern-instances")
-    sizes = materialize(kinds.join(edges.groupBy("pattern", "rank").agg(F.count(F.lit(1)).alias("unknown")),
-                                   ["pattern", "rank"], "left")
-                        .join(known.groupBy("pattern").agg(F.count(F.lit(1)).alias("known")), "pattern")
-                        .na.fill(0, ["unknown"]), "pattern-sizes")
-    size = F.col("known") + F.col("unknown")
-    # An instance starts at the share of seeds that its best pattern has.
-    scores = materialize(sizes.withColumn("confidence", F.col("seeds") / size), "pattern-scores")
-    for _ in range(ROUNDS):
-        best = materialize(edges.join(scores.select("pattern", "rank", "confidence"), ["pattern", "rank"])
-                           .groupBy("instance", "rank").agg(F.max("confidence").alias("score")), "instance-scores")
-        gained = edges.join(best, ["instance", "rank"]).groupBy("pattern", "rank").agg(F.sum("score").alias("gained"))
-        scores = materialize(sizes.join(gained, ["pattern", "rank"], "left").withColumn(
-            "confidence", (F.col("seeds") + F.coalesce("gained", F.lit(0.0)) * F.col("seeds") / size) / size)
-            .drop("gained"), "pattern-scores")
-    return scores.where(F.col("confidence") >= CONFIDENT).select("pattern", "rank")
-
-
-def find_personal_data(docs: DataFrame) -> DataFrame:
+    trusted = materialize(seeds.select(_instance(F.col("value")).alias("instance"), "rank", F.lit(1.0).alias("trust"))
+                          .distinct(), "trusted-identifiers")
+    edges = seeds.select("pattern", "value").unionByName(others.select("pattern", "value")).where("pattern != ''")
+    edges = materialize(edges.select("pattern", _instance(F.col("value")).alias("instance")).distinct(), "pattern-identifiers")
+    # A pattern can't have more support than identifiers.
+    sizes = materialize(edges.groupBy("pattern").agg(F.count(F.lit(1)).alias("size"))
+                        .where(F.col("size") >= search.least_support), "pattern-sizes")
+    edges = materialize(edges.join(sizes, "pattern", "left_semi"), "pattern-identifiers")
+    count, patterns = -1, None
+    for _ in range(search.rounds):
+        support = edges.join(trusted, "instance").groupBy("pattern", "rank").agg(F.sum("trust").alias("support"))
+        patterns = materialize(support.where(F.col("support") >= search.least_support).join(sizes, "pattern").select(
+            "pattern", "rank", (F.col("support") / F.col("size")).alias("trust")).where(F.col("trust") >= search.confidence),
+            "trusted-patterns")
+        before, count = count, patterns.count()
+        if count == before:
+            break
+        found = edges.join(patterns, "pattern").select("instance", "rank", "trust")
+        trusted = materialize(trusted.unionByName(found).groupBy("instance", "rank").agg(F.max("trust").alias("trust")),
+                              "trusted-identifiers")
+    return patterns.select("pattern", "rank")
+
+
+def find_personal_data(docs: DataFrame, search: Search = Search()) -> DataFrame:
     """One row per document: ``doc_id``, ``entities`` found by form and ``spans``, those and the ones found by context.
 
     Both are arrays of ``start, rank, end``. A null text counts as empty.
@@ -127,7 +146,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     text = text_or_empty()
     known = entities(text)
-    free = F.filter(matches(text, CANDIDATE), lambda m: F.length(m["value"]) >= LEAST_LENGTH)
+    free = F.filter(matches(text, CANDIDATE), lambda m: F.length(m["value"]) >= search.least_length)
     found = docs.select("doc_id", row_key().alias("_row"), known.alias("known"), free.alias("free")).withColumn(
         "free", F.filter("free", lambda m: ~F.exists("known", lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"]))))
     found = materialize(found.select(
@@ -136,7 +155,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         F.transform("free", lambda m: F.struct(
             m["start"], m["end"], m["value"], _context(m["before"]).alias("pattern"))).alias("free")), "identifiers")
     others = found.select("_row", F.explode("free").alias("x")).select("_row", "x.*")
-    patterns = materialize(confident_patterns(found.select(F.explode("known").alias("x")).select("x.*"), others), "patterns")
+    patterns = confident_patterns(found.select(F.explode("known").alias("x")).select("x.*"), others, search)
     added = materialize(others.join(patterns, "pattern").groupBy("_row").agg(
         F.collect_set(F.struct("start", "rank", "end")).alias("added")), "context-spans")
     bare = F.transform("known", lambda k: F.struct(k["start"].alias("start"), k["rank"].alias("rank"), k["end"].alias("end")))

@@ -159,6 +159,22 @@ def test_personal_data_forms_and_contexts(spark):
     assert rows[22]["known"] == "email:0:5,email:5:12,ip:23:30,ip:31:38,card:41:60,email:61:67"
 
 
+def test_found_identifiers_lead_to_new_contexts(spark):
+    # Invented contacts: "desk on" introduces phones by form, "reach me" only numbers that follow "desk on" elsewhere.
+    numbers = [f"(555) 010-{i:04d}" for i in range(8)]
+    docs = documents(spark, *[f"call the desk on +1 555 019 {i:04d} today" for i in range(100)],
+                     *[f"call the desk on {n} today" for n in numbers],
+                     *[f"or reach me {n.replace('(', '').replace(')', '')} at night" for n in numbers],
+                     "or reach me 555 123 4567 at night", "we shipped 555 123 4567 crates", "reach 555 123 4567")
+    spans = {r["doc_id"]: r["spans"] for r in personal_data.find_personal_data(docs).select(
+        "doc_id", personal_data.spans_text(F.col("spans")).alias("spans")).collect()}
+    assert all(spans[i] == "phone:17:31" for i in range(100, 108))
+    assert all(spans[i] == "phone:12:24" for i in range(108, 117))
+    assert spans[117] == spans[118] == ""
+    once = personal_data.find_personal_data(docs, personal_data.Search(rounds=1))
+    assert once.where("doc_id = 116 and size(spans) > 0").count() == 0
+
+
 def test_mix_meets_weights_and_passes_shortages_to_siblings(spark):
     leaves = spark.createDataFrame([("a", "x", "1", 100), ("a", "x", "2", 1000), ("a", "y", "1", 1000), ("b", "x", "1", 50)],
                                    "domain string, lang string, source string, tokens bigint")
