@@ -1,5 +1,6 @@
 """Links between film records and the catalog, found without film ids."""
 
+import datetime
 import json
 import os
 import random
@@ -13,7 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from marquee.operators.linkage import match_weights, rare_groups
-from marquee.plans.linking import link_records_probabilistic
+from marquee.plans.linking import candidates, link_records_probabilistic
 
 
 def test_weights_are_learned_without_labels():
@@ -41,6 +42,17 @@ def test_names_with_one_changed_letter_share_a_rare_group(spark):
     assert all(groups[a] & groups[b] for a, b in twins.items())
 
 
+def test_films_of_one_title_are_compared_only_if_more_agrees(spark):
+    days = [datetime.date(1999, 1, 1) + datetime.timedelta(i) for i in range(300)]
+    films = spark.createDataFrame([(i, "the station", "the station", day, 60.0 + i) for i, day in enumerate(days)],
+                                  "kaggle_id bigint, title string, original_title string, release_date date, runtime double")
+    records = spark.createDataFrame([(i, "the station" if i % 2 else "the stetion", 1999, day if i % 3 else None, 60.0 + i) for i, day in enumerate(days)],
+                                    "rec_ord bigint, name string, year int, day date, minutes double")
+    pairs = [tuple(r) for r in candidates(records, films).collect()]
+    assert sorted(pairs) == [(i, i) for i in range(300)]
+    assert len(candidates(records, films, crowd=300).collect()) == 300 * 300
+
+
 def without_link(payload, rng):
     """The record without its link and with one letter of its title replaced; made up for this test."""
     record = json.loads(payload)
