@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.fields import STAR_COLUMNS, STAR_VALUES
+from marquee.operators.relational import dealt
 from marquee.plans.ratings import utc_day
 from marquee.sources.raw import RATINGS_SCHEMA
 from marquee.streaming.arrivals import arrived
@@ -68,13 +69,14 @@ DAILY_SCHEMA = "day DATE, userId BIGINT, rows BIGINT, votes BIGINT, stars DOUBLE
 
 
 def _daily_parts(batch: DataFrame) -> DataFrame:
-    return batch.groupBy(utc_day(F.col("timestamp")).alias("day"), "userId").agg(
+    rows = batch.select(utc_day(F.col("timestamp")).alias("day"), "userId", "rating")
+    return dealt(rows, "day", "userId").groupBy("day", "userId").agg(
         F.count(F.lit(1)).alias("rows"), F.count("rating").alias("votes"),
         F.sum("rating").alias("stars"))
 
 
 def _sum_parts(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("day", "userId").agg(
+    return dealt(rows, "day", "userId").groupBy("day", "userId").agg(
         F.sum("rows").cast("bigint").alias("rows"), F.sum("votes").cast("bigint").alias("votes"),
         F.sum("stars").alias("stars"))
 
@@ -89,7 +91,7 @@ def run_daily_rating_counts(spark: SparkSession, source: str, state: str,
     parts = BatchTable(f"{state}/parts", DAILY_SCHEMA, _sum_parts)
     stream = ratings_stream(spark, source, files_per_batch)
     run_to_end(stream.writeStream.foreachBatch(parts.writer(_daily_parts)), state)
-    per_user = _sum_parts(parts.read(spark))  # one row per day and user
+    per_user = parts.read(spark)  # one row per day and user
     days = per_user.groupBy("day").agg(
         F.sum("rows").cast("bigint").alias("rows"), F.sum("votes").cast("bigint").alias("votes"),
         F.count("userId").alias("users"), F.sum("stars").alias("stars"))
