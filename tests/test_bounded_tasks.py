@@ -13,7 +13,7 @@ def test_latest_votes_are_dealt_to_tasks_by_their_number(spark, data_root, monke
 
 def test_daily_counts_are_dealt_to_tasks_by_their_number(spark, monkeypatch):
     monkeypatch.setattr(relational, "ROWS_AT_ONCE", 100)
-    rows = spark.range(2_000).selectExpr("date'2020-01-01' day", "id userId", "1L rows", "1L votes", "2D stars")
+    rows = spark.range(2_000).selectExpr("date_add(date'2020-01-01', cast(id % 5 as int)) day", "id userId", "1L rows", "1L votes", "2D stars")
     assert stream_ratings._sum_parts(rows).rdd.getNumPartitions() >= 20
 
 
