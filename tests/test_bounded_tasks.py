@@ -1,7 +1,7 @@
 """Jobs whose tasks stay small however long the tables get."""
 
 from marquee.operators import relational
-from marquee.plans import peaks, ratings
+from marquee.plans import peaks, predictions, ratings
 from marquee.sources.raw import read_ratings
 from marquee.streaming import ratings as stream_ratings
 
@@ -11,6 +11,29 @@ def test_latest_votes_are_dealt_to_tasks_by_their_number(spark, data_root, monke
     assert ratings.latest_rating_per_user_film(spark, f"{data_root}/sf0.01").rdd.getNumPartitions() >= 20
 
 
+def test_votes_of_one_account_on_one_film_are_spread(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(relational, "ROWS_AT_ONCE", 500)
+    spark.range(10_000).selectExpr("7L userId", "if(id < 9000, 1, id) movieId", "id % 10 / 2D + 0.5 rating", "id div 2 timestamp").write.parquet(
+        str(tmp_path / "film_ratings.parquet"))
+    dealt = ratings.dealt_by_time(read_ratings(spark, str(tmp_path)))
+    assert max(dealt.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()) < 3_000
+    votes = {v["movieId"]: v for v in ratings.latest_rating_per_user_film(spark, str(tmp_path)).collect()}
+    assert len(votes) == 1_001 and (votes[1]["votes"], votes[1]["rating"]) == (9_000, 5.0)
+
+
+def test_recommending_never_sorts_votes_to_join_them(spark, data_root, monkeypatch):
+    monkeypatch.setattr(predictions, "publish_table", lambda table, *_: plans.append(table))
+    plans, limit = [], spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if every table were large
+    try:
+        plans.append(predictions.recommend_films(spark, f"{data_root}/sf0.001"))
+        assert len(plans) == 2
+        for table in plans:
+            assert "SortMergeJoin" not in table._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_daily_counts_are_dealt_to_tasks_by_their_number(spark, monkeypatch):
     monkeypatch.setattr(relational, "ROWS_AT_ONCE", 100)
     rows = spark.range(2_000).selectExpr("date_add(date'2020-01-01', cast(id % 5 as int)) day", "id userId", "1L rows", "1L votes", "2D stars")
